@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import retail
+from tessera.plans import placement, retail
 from tessera.sources.tables import read_table
 
 
@@ -134,3 +134,213 @@ def approx_sales_trim_bounds(spark, base_dir):
 
 def approx_monthly_active_customers(spark, base_dir):
     return retail.approx_monthly_active_customers(*_t(spark, base_dir, "purchases"))
+
+
+# ------------------------------------------------------------------------------ placement
+
+def placement_by_branch(spark, base_dir):
+    return placement.placement_by_branch(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def top_recruiters(spark, base_dir):
+    return placement.top_recruiters(*_t(spark, base_dir, 'companies', 'applications'))
+
+
+def cgpa_band_outcomes(spark, base_dir):
+    return placement.cgpa_band_outcomes(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def sector_packages(spark, base_dir):
+    return placement.sector_packages(*_t(spark, base_dir, 'companies', 'applications'))
+
+
+def monthly_application_trend(spark, base_dir):
+    return placement.monthly_application_trend(*_t(spark, base_dir, 'applications'))
+
+
+def multi_offer_students(spark, base_dir):
+    return placement.multi_offer_students(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def unplaced_profiles(spark, base_dir):
+    return placement.unplaced_profiles(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def never_shortlisted(spark, base_dir):
+    return placement.never_shortlisted(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def stuck_applicants(spark, base_dir):
+    return placement.stuck_applicants(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def eligibility_gap(spark, base_dir):
+    return placement.eligibility_gap(*_t(spark, base_dir, 'companies', 'students', 'applications'))
+
+
+def placement_period_measures(spark, base_dir):
+    return placement.placement_period_measures(*_t(spark, base_dir, 'applications'))
+
+
+def interview_type_stats(spark, base_dir):
+    return placement.interview_type_stats(*_t(spark, base_dir, 'interviews'))
+
+
+def interview_difficulty(spark, base_dir):
+    return placement.interview_difficulty(*_t(spark, base_dir, 'companies', 'applications', 'interviews'))
+
+
+def internship_outcomes(spark, base_dir):
+    return placement.internship_outcomes(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def skill_placement_rate(spark, base_dir):
+    return placement.skill_placement_rate(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def package_ranks(spark, base_dir):
+    return placement.package_ranks(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def furthest_stage(spark, base_dir):
+    return placement.furthest_stage(*_t(spark, base_dir, 'applications'))
+
+
+def package_distribution(spark, base_dir):
+    return placement.package_distribution(*_t(spark, base_dir, 'applications'))
+
+
+def first_vs_latest(spark, base_dir):
+    return placement.first_vs_latest(*_t(spark, base_dir, 'applications'))
+
+
+def company_repeat_visits(spark, base_dir):
+    return placement.company_repeat_visits(*_t(spark, base_dir, 'companies'))
+
+
+def skill_match(spark, base_dir):
+    return placement.skill_match(*_t(spark, base_dir, 'students', 'companies', 'applications'))
+
+
+def batch_outcomes(spark, base_dir):
+    return placement.batch_outcomes(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def placement_kpi_summary(spark, base_dir):
+    return placement.placement_kpi_summary(*_t(spark, base_dir, 'students', 'applications', 'companies'))
+
+
+def time_to_offer(spark, base_dir):
+    return placement.time_to_offer(*_t(spark, base_dir, 'applications', 'companies'))
+
+
+def offer_declines(spark, base_dir):
+    return placement.offer_declines(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def branch_band_matrix(spark, base_dir):
+    return placement.branch_band_matrix(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def college_year_outcomes(spark, base_dir):
+    return placement.college_year_outcomes(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def top_students(spark, base_dir):
+    return placement.top_students(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def shortlist_efficiency(spark, base_dir):
+    return placement.shortlist_efficiency(*_t(spark, base_dir, 'companies', 'applications'))
+
+
+def round_progression(spark, base_dir):
+    return placement.round_progression(*_t(spark, base_dir, 'interviews'))
+
+
+def sector_conversion(spark, base_dir):
+    return placement.sector_conversion(*_t(spark, base_dir, 'companies', 'applications'))
+
+
+def skill_gap(spark, base_dir):
+    return placement.skill_gap(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def top_skills(spark, base_dir):
+    return placement.top_skills(*_t(spark, base_dir, 'students'))
+
+
+def placement_likelihood(spark, base_dir):
+    return placement.placement_likelihood(*_t(spark, base_dir, 'students'))
+
+
+def branch_package_summary(spark, base_dir):
+    return placement.branch_package_summary(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def best_paid_branch(spark, base_dir):
+    return placement.best_paid_branch(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def top_student_per_company(spark, base_dir):
+    return placement.top_student_per_company(*_t(spark, base_dir, 'applications', 'companies', 'students'))
+
+
+def cgpa_package_points(spark, base_dir):
+    return placement.cgpa_package_points(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def branch_parity(spark, base_dir):
+    return placement.branch_parity(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def company_return_rate(spark, base_dir):
+    return placement.company_return_rate(*_t(spark, base_dir, 'companies'))
+
+
+def placement_rate_by_band(spark, base_dir):
+    return placement.placement_rate_by_band(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def branch_status_matrix(spark, base_dir):
+    return placement.branch_status_matrix(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def placement_rate_by_state(spark, base_dir):
+    return placement.placement_rate_by_state(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def student_feature_table(spark, base_dir):
+    return placement.student_feature_table(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def cgpa_outlier_report(spark, base_dir):
+    return placement.cgpa_outlier_report(*_t(spark, base_dir, 'students'))
+
+
+def cgpa_histogram(spark, base_dir):
+    return placement.cgpa_histogram(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def composite_score_box_stats(spark, base_dir):
+    return placement.composite_score_box_stats(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def student_drillthrough(spark, base_dir):
+    return placement.student_drillthrough(*_t(spark, base_dir, 'students', 'applications', 'interviews', 'companies'))
+
+
+def status_funnel(spark, base_dir):
+    return placement.status_funnel(*_t(spark, base_dir, 'applications'))
+
+
+def placement_kpis(spark, base_dir):
+    return placement.placement_kpis(*_t(spark, base_dir, 'students', 'companies', 'applications'))
+
+
+def placement_measures(spark, base_dir):
+    return placement.placement_measures(*_t(spark, base_dir, 'students', 'applications'))
+
+
+def approx_package_quantiles(spark, base_dir):
+    return placement.approx_package_quantiles(*_t(spark, base_dir, 'applications', 'companies'))
