@@ -8,10 +8,14 @@ unchanged over any source (Parquet, CSV, a catalog table, a stream's micro-batch
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import placement, retail
-from tessera.sources.tables import read_table
+from tessera.operators.quality import null_profile as profile_tables
+from tessera.plans import brand, loading, placement, retail
+from tessera.session import shared_dir
+from tessera.sources.tables import SCHEMAS, read_table
 
 
 def _t(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
@@ -344,3 +348,139 @@ def placement_measures(spark, base_dir):
 
 def approx_package_quantiles(spark, base_dir):
     return placement.approx_package_quantiles(*_t(spark, base_dir, 'applications', 'companies'))
+
+
+# ------------------------------------------------------------------------------ brand
+
+def posts_load_dedup(spark, base_dir):
+    return brand.posts_load_dedup(*_t(spark, base_dir, "posts"))
+
+
+def sentiment_distribution(spark, base_dir):
+    return brand.sentiment_distribution(*_t(spark, base_dir, "posts"))
+
+
+def monthly_sentiment(spark, base_dir):
+    return brand.monthly_sentiment(*_t(spark, base_dir, "posts"))
+
+
+def platform_sentiment(spark, base_dir):
+    return brand.platform_sentiment(*_t(spark, base_dir, "posts"))
+
+
+def viral_negative_posts(spark, base_dir):
+    return brand.viral_negative_posts(*_t(spark, base_dir, "posts"))
+
+
+def category_complaints(spark, base_dir):
+    return brand.category_complaints(*_t(spark, base_dir, "posts"))
+
+
+def category_negativity(spark, base_dir):
+    return brand.category_negativity(*_t(spark, base_dir, "posts"))
+
+
+def verified_influence(spark, base_dir):
+    return brand.verified_influence(*_t(spark, base_dir, "posts"))
+
+
+def sentiment_volatility(spark, base_dir):
+    return brand.sentiment_volatility(*_t(spark, base_dir, "brand_metrics"))
+
+
+def weekly_sentiment_change(spark, base_dir):
+    return brand.weekly_sentiment_change(*_t(spark, base_dir, "posts"))
+
+
+def brand_head_to_head(spark, base_dir):
+    return brand.brand_head_to_head(*_t(spark, base_dir, "posts"))
+
+
+def country_brand_rank(spark, base_dir):
+    return brand.country_brand_rank(*_t(spark, base_dir, "posts"))
+
+
+def sentiment_spikes(spark, base_dir):
+    return brand.sentiment_spikes(*_t(spark, base_dir, "posts"))
+
+
+def weighted_sentiment(spark, base_dir):
+    return brand.weighted_sentiment(*_t(spark, base_dir, "posts"))
+
+
+def share_of_voice(spark, base_dir):
+    return brand.share_of_voice(*_t(spark, base_dir, "posts"))
+
+
+def hourly_negativity(spark, base_dir):
+    return brand.hourly_negativity(*_t(spark, base_dir, "posts"))
+
+
+def crisis_index(spark, base_dir):
+    return brand.crisis_index(*_t(spark, base_dir, "posts"))
+
+
+def negative_word_counts(spark, base_dir):
+    return brand.negative_word_counts(*_t(spark, base_dir, "posts"))
+
+
+def engagement_sample(spark, base_dir):
+    return brand.engagement_sample(*_t(spark, base_dir, "posts"))
+
+
+def brand_measures(spark, base_dir):
+    return brand.brand_measures(*_t(spark, base_dir, "posts"))
+
+
+def brand_kpi_status(spark, base_dir):
+    return brand.brand_kpi_status(*_t(spark, base_dir, "posts"))
+
+
+def post_text_cleaning(spark, base_dir):
+    return brand.post_text_cleaning(*_t(spark, base_dir, "posts"))
+
+
+def post_sentiment_scoring(spark, base_dir):
+    return brand.post_sentiment_scoring(*_t(spark, base_dir, "posts"))
+
+
+def stored_score_accuracy(spark, base_dir):
+    return brand.stored_score_accuracy(*_t(spark, base_dir, "posts"))
+
+
+def sarcasm_review_queue(spark, base_dir):
+    return brand.sarcasm_review_queue(*_t(spark, base_dir, "posts"))
+
+
+# ------------------------------------------------------------------------------ loading and profiling
+
+def _run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh output folder for one run of a job, under the shared checkpoint folder."""
+    return f"{shared_dir(spark)}/tables/{job}/run-{uuid.uuid4().hex}"
+
+
+def placement_tables_load(spark, base_dir):
+    names = ["students", "companies", "applications", "interviews"]
+    tables = dict(zip(names, _t(spark, base_dir, *names)))
+    violations = loading.placement_violations(**tables)
+    return loading.write_typed_tables(tables, violations, _run_dir(spark, "placement_tables"))
+
+
+def retail_tables_load(spark, base_dir):
+    names = ["products", "customers", "purchases"]
+    tables = dict(zip(names, _t(spark, base_dir, *names)))
+    violations = loading.retail_violations(**tables)
+    return loading.write_typed_tables(tables, violations, _run_dir(spark, "retail_tables"))
+
+
+def sentiment_tables_check(spark, base_dir):
+    out = _run_dir(spark, "sentiment_checks")
+    loading.sentiment_violations(*_t(spark, base_dir, "posts", "brand_metrics")) \
+        .write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def null_profile(spark, base_dir):
+    names = ["students", "companies", "applications", "interviews", "posts", "brand_metrics", "products",
+             "customers", "purchases", "candidate_feed"]
+    return profile_tables({n: read_table(spark, base_dir, n) for n in names if n in SCHEMAS})
