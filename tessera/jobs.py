@@ -11,9 +11,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.quality import null_profile as profile_tables
-from tessera.plans import brand, loading, placement, retail
+from tessera.plans import brand, loading, placement, ranking, retail
 from tessera.session import shared_dir
 from tessera.sources.tables import SCHEMAS, read_table
 
@@ -484,3 +485,78 @@ def null_profile(spark, base_dir):
     names = ["students", "companies", "applications", "interviews", "posts", "brand_metrics", "products",
              "customers", "purchases", "candidate_feed"]
     return profile_tables({n: read_table(spark, base_dir, n) for n in names if n in SCHEMAS})
+
+
+# ------------------------------------------------------------------------------ candidate ranking
+
+def candidate_feed_validation(spark, base_dir):
+    return ranking.candidate_feed_validation(*_t(spark, base_dir, "candidate_feed"))
+
+
+def _scored(spark, base_dir):
+    return ranking.scored(*_t(spark, base_dir, "candidate_feed"))
+
+
+def candidate_title_relevance(spark, base_dir):
+    return _scored(spark, base_dir).select("candidate_id", "current_title", "title_score")
+
+
+def candidate_experience_score(spark, base_dir):
+    return _scored(spark, base_dir).select("candidate_id", "years", "experience_score")
+
+
+def candidate_employer_mix(spark, base_dir):
+    return _scored(spark, base_dir).select("candidate_id", "total_months", "product_months", "product_ratio",
+                                           "background")
+
+
+def candidate_behaviour_multiplier(spark, base_dir):
+    return _scored(spark, base_dir).select("candidate_id", "behaviour_multiplier")
+
+
+def candidate_risk_penalty(spark, base_dir):
+    return _scored(spark, base_dir).select("candidate_id", "risk_penalty")
+
+
+def candidate_availability_factors(spark, base_dir):
+    return _scored(spark, base_dir).select("candidate_id", "inactivity_factor", "notice_factor")
+
+
+def candidate_keyword_signals(spark, base_dir):
+    return ranking.keyword_signals(_scored(spark, base_dir))
+
+
+def candidate_fraud_tiers(spark, base_dir):
+    return _scored(spark, base_dir).select("candidate_id", F.col("fraud.tier").alias("fraud_tier"),
+                                           F.col("fraud.factor").alias("fraud_factor"),
+                                           F.col("fraud.reason").alias("reason"))
+
+
+def technical_fit_score(spark, base_dir):
+    return _scored(spark, base_dir).select("candidate_id", "title_score", "experience_score", "product_ratio",
+                                           *[f"{n}_score" for n in ranking.KEYWORD_FAMILIES], "technical_score")
+
+
+def candidate_score_breakdown(spark, base_dir):
+    return ranking.score_breakdown(_scored(spark, base_dir))
+
+
+def leaderboard_explanations(spark, base_dir):
+    top = ranking.explain(ranking.leaderboard(_scored(spark, base_dir)))
+    return top.select("candidate_id", "rank", "final_score", "reasoning")
+
+
+def candidate_leaderboard(spark, base_dir):
+    """Rank the feed, write the leaderboard file and return it as written."""
+    board = ranking.ranked_leaderboard(*_t(spark, base_dir, "candidate_feed"))
+    path = _run_dir(spark, "leaderboard")
+    ranking.write_leaderboard(board, path)
+    return spark.read.option("header", True).option("escape", '"').csv(path)
+
+
+def leaderboard_audit(spark, base_dir):
+    """Write the leaderboard, read the file back as text and list every rule it breaks."""
+    board = ranking.ranked_leaderboard(*_t(spark, base_dir, "candidate_feed"))
+    path = _run_dir(spark, "leaderboard")
+    ranking.write_leaderboard(board, path)
+    return ranking.audit_leaderboard(ranking.read_lines(spark, path))
