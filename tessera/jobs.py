@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.quality import null_profile as profile_tables
-from tessera.plans import brand, loading, placement, ranking, retail
+from tessera.plans import brand, forecast, loading, ml, placement, ranking, retail, runs
 from tessera.session import shared_dir
 from tessera.sources.tables import SCHEMAS, read_table
+from tessera.streaming import candidates, crisis
 
 
 def _t(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
@@ -560,3 +561,57 @@ def leaderboard_audit(spark, base_dir):
     path = _run_dir(spark, "leaderboard")
     ranking.write_leaderboard(board, path)
     return ranking.audit_leaderboard(ranking.read_lines(spark, path))
+
+
+# ------------------------------------------------------------------------------ streaming
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = _run_dir(spark, job)
+    return f"{root}/checkpoint", f"{root}/output"
+
+
+def stream_crisis_alerts(spark, base_dir):
+    checkpoint, output = _stream_dirs(spark, "crisis_alerts")
+    return crisis.run_crisis_alerts(spark, base_dir, checkpoint, output, files="posts.parquet")
+
+
+def candidate_registry_stream(spark, base_dir):
+    checkpoint, output = _stream_dirs(spark, "candidate_registry")
+    return candidates.run_registry(spark, base_dir, checkpoint, output, files="candidate_feed.parquet")
+
+
+def stream_candidate_leaderboard(spark, base_dir):
+    checkpoint, state = _stream_dirs(spark, "live_leaderboard")
+    return candidates.run_leaderboard(spark, base_dir, checkpoint, state, files="candidate_feed.parquet")
+
+
+# ------------------------------------------------------------------------------ models, forecasts and runs
+
+def placement_classifier_comparison(spark, base_dir):
+    return ml.placement_classifier_comparison(*_t(spark, base_dir, "students", "applications"))
+
+
+def rfm_kmeans_segments(spark, base_dir):
+    return ml.rfm_kmeans_segments(clean_sales(spark, base_dir))
+
+
+def complaint_topics(spark, base_dir):
+    return ml.complaint_topics(*_t(spark, base_dir, "posts"))
+
+
+def revenue_forecast(spark, base_dir):
+    series = retail.monthly_revenue_series(clean_sales(spark, base_dir))
+    return forecast.seasonal_forecast(series, ["category"])
+
+
+def retail_analysis_run(spark, base_dir):
+    return runs.retail_analysis_run(*_t(spark, base_dir, "purchases", "products"), _run_dir(spark, "retail_run"))
+
+
+def sentiment_analysis_run(spark, base_dir):
+    return runs.sentiment_analysis_run(*_t(spark, base_dir, "posts"), _run_dir(spark, "sentiment_run"))
+
+
+def placement_analysis_run(spark, base_dir):
+    names = ["students", "companies", "applications", "interviews"]
+    return runs.placement_analysis_run(*_t(spark, base_dir, *names), _run_dir(spark, "placement_run"))
