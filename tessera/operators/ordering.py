@@ -41,12 +41,27 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Inputs with at most this many rows may be ordered in one task (a sort of that size is
+# cheap); larger ones always take the range-partitioned path.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def _small(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows (counts at most limit + 1 rows)."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def with_running_sum(df: DataFrame, order: list[Column], value: Column, out: str,
-                     parts: int | None = None) -> DataFrame:
+                     parts: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows up to and including this one in ``order``.
 
     ``order`` must be a total order (add a unique tie-break) so the result is deterministic.
+    Inputs proven to hold at most ``single_task_rows`` rows use one ordered window; any
+    larger input is range-partitioned.
     """
+    if single_task_rows and _small(df, single_task_rows):
+        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(out, F.sum(value).over(w))
     ranged = _ranges(df.withColumn("_rs_value", value), order, parts)
     local_w = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_rs_local", F.sum("_rs_value").over(local_w))
@@ -59,10 +74,10 @@ def with_running_sum(df: DataFrame, order: list[Column], value: Column, out: str
             .drop("_rs_value", "_rs_local", "_rs_offset", _PART))
 
 
-def with_position(df: DataFrame, order: list[Column], out: str = "_pos",
-                  parts: int | None = None) -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], out: str = "_pos", parts: int | None = None,
+                  single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """1-based position of each row in a total ``order`` (a distributed ROW_NUMBER)."""
-    return with_running_sum(df, order, F.lit(1).cast("bigint"), out, parts)
+    return with_running_sum(df, order, F.lit(1).cast("bigint"), out, parts, single_task_rows)
 
 
 def ntile_of(position: str | Column, n: str | Column, q: int) -> Column:
@@ -77,18 +92,18 @@ def ntile_of(position: str | Column, n: str | Column, q: int) -> Column:
             .otherwise(rem + F.floor((pos - big - 1) / F.greatest(base, F.lit(1))) + 1)).cast("int")
 
 
-def with_ntile(df: DataFrame, order: list[Column], q: int, out: str,
-               parts: int | None = None) -> DataFrame:
+def with_ntile(df: DataFrame, order: list[Column], q: int, out: str, parts: int | None = None,
+               single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """NTILE(q) over a total ``order`` of all rows."""
-    positioned = with_position(df, order, "_nt_pos", parts)
+    positioned = with_position(df, order, "_nt_pos", parts, single_task_rows)
     total = df.agg(F.count(F.lit(1)).alias("_nt_n"))
     return (positioned.crossJoin(F.broadcast(total))
             .withColumn(out, ntile_of("_nt_pos", "_nt_n", q))
             .drop("_nt_pos", "_nt_n"))
 
 
-def with_rank(df: DataFrame, key: str, out: str, descending: bool = False,
-              nulls_last: bool = True, parts: int | None = None) -> DataFrame:
+def with_rank(df: DataFrame, key: str, out: str, descending: bool = False, nulls_last: bool = True,
+              parts: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Competition RANK of ``key`` over all rows (ties share, then gaps).
 
     rank = 1 + rows with a key strictly before this one, computed from per-key counts, so a
@@ -100,26 +115,34 @@ def with_rank(df: DataFrame, key: str, out: str, descending: bool = False,
         order = [k.desc_nulls_last() if nulls_last else k.desc_nulls_first()]
     else:
         order = [k.asc_nulls_last() if nulls_last else k.asc_nulls_first()]
-    ranked = with_running_sum(counts, order, F.col("_rk_n"), "_rk_cum", parts)
+    ranked = with_running_sum(counts, order, F.col("_rk_n"), "_rk_cum", parts, single_task_rows)
     ranked = ranked.select(key, (F.col("_rk_cum") - F.col("_rk_n") + 1).cast("int").alias(out))
     return df.join(ranked, df[key].eqNullSafe(ranked[key]), "left").drop(ranked[key])
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], names: list[str],
-                    by: list[str] | None = None, parts: int | None = None) -> DataFrame:
+                    by: list[str] | None = None, parts: int | None = None,
+                    max_distinct: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Quantiles by linear interpolation at position p (n - 1) of the ascending non-null
     values (the pandas / numpy default), one row per group of ``by``, as doubles.
 
     Values are first collapsed to distinct (value, count) pairs with map-side combining, so
-    a hot value or a small value domain shrinks before anything is ordered. Only the rows
+    a hot value or a small value domain shrinks before anything is ordered. When at most
+    ``max_distinct`` pairs remain, Spark's exact percentile aggregate (weighted by the
+    counts) finishes the job; otherwise the pairs are range-partitioned and only the rows
     whose position span brackets a wanted position are then gathered, so no task ever holds
     a whole group.
     """
     by = by or []
     counted = (df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_q_v"))
                .agg(F.count(F.lit(1)).alias("_q_c")))
+    if max_distinct and _small(counted, max_distinct):
+        # Few distinct values (checked): the exact percentile aggregate holds one
+        # (value, count) map per group, which is bounded by that check.
+        agg = counted.groupBy(*by).agg(F.percentile("_q_v", list(probs), F.col("_q_c")).alias("_q"))
+        return agg.select(*by, *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
     order = [F.col(c).asc_nulls_first() for c in by] + [F.col("_q_v").asc()]
-    spans = with_running_sum(counted, order, F.col("_q_c"), "_q_end", parts)
+    spans = with_running_sum(counted, order, F.col("_q_c"), "_q_end", parts, 0)
     groups = spans.groupBy(*by).agg(F.sum("_q_c").alias("_q_n"),
                                     F.min(F.col("_q_end") - F.col("_q_c")).alias("_q_g0"))
     # Without groups the counts table has one row, so it is broadcast.

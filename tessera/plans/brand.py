@@ -361,9 +361,7 @@ def post_sentiment_scoring(posts: DataFrame) -> DataFrame:
     """Valence (pos, neg, neu, compound) and polarity/subjectivity scores of each current
     post's raw text, both labels and the ensemble vote."""
     p = current_posts(posts, "brand", "text", "true_sentiment")
-    v = tx.valence_scores(F.col("text"))
-    pl = tx.polarity_scores(F.col("text"))
-    s = p.select("post_id", "brand", "true_sentiment", v.alias("v"), pl.alias("t"))
+    s = tx.add_polarity_scores(tx.add_valence_scores(p, "text", "v"), "text", "t")
     out = s.select("post_id", "brand", "true_sentiment",
                    F.col("v.pos").alias("vader_pos"), F.col("v.neg").alias("vader_neg"), F.col("v.neu").alias("vader_neu"),
                    F.col("v.compound").alias("vader_compound"), F.col("t.polarity").alias("tb_polarity"),

@@ -126,7 +126,7 @@ def test_ensemble_vote(spark, compound, polarity, expected):
 
 def test_negation_flips_valence(spark):
     df = spark.createDataFrame([("this is good",), ("this is not good",)], "t string")
-    a, b = [r[0] for r in df.select(tx.valence_scores(F.col("t"))["compound"]).collect()]
+    a, b = [r[0] for r in tx.add_valence_scores(df, "t", "v").select("v.compound").collect()]
     assert a > 0 > b
 
 
