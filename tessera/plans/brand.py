@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.common import count_when, div0, mean_exact, pct, round_to, sunday_week_key
 from tessera.operators import text as tx
+from tessera.operators.ordering import checkpointed
 
 POST_COLUMNS = ["post_id", "brand", "platform", "category", "text", "true_sentiment", "vader_score",
                 "textblob_score", "likes", "shares", "comments", "user_follower_count", "verified_user",
@@ -396,7 +397,9 @@ def stored_score_accuracy(posts: DataFrame) -> DataFrame:
 def sarcasm_review_queue(posts: DataFrame, subjectivity: float = 0.7) -> DataFrame:
     """Posts that read highly subjective with a positive valence label but a negative
     polarity label, queued for human review as likely sarcasm."""
-    s = post_sentiment_scoring(posts)
+    # Scores are materialised first: a filter on them would otherwise be pushed below the
+    # scoring projection and evaluate the per-token scoring twice.
+    s = checkpointed(post_sentiment_scoring(posts))
     return s.where((F.col("tb_subjectivity") > subjectivity) & (F.col("vader_sentiment") == "Positive")
                    & (F.col("tb_sentiment") == "Negative")) \
         .select("post_id", "brand", "vader_compound", "tb_polarity", "tb_subjectivity")
