@@ -127,22 +127,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], names: list[s
     values (the pandas / numpy default), one row per group of ``by``, as doubles.
 
     Values are first collapsed to distinct (value, count) pairs with map-side combining, so
-    a hot value or a small value domain shrinks before anything is ordered. When at most
-    ``max_distinct`` pairs remain, Spark's exact percentile aggregate (weighted by the
-    counts) finishes the job; otherwise the pairs are range-partitioned and only the rows
+    a hot value or a small value domain shrinks before anything is ordered. At most
+    ``max_distinct`` pairs are ordered in one task; more are range-partitioned. Only the rows
     whose position span brackets a wanted position are then gathered, so no task ever holds
     a whole group.
     """
     by = by or []
     counted = (df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_q_v"))
                .agg(F.count(F.lit(1)).alias("_q_c")))
-    if max_distinct and _small(counted, max_distinct):
-        # Few distinct values (checked): the exact percentile aggregate holds one
-        # (value, count) map per group, which is bounded by that check.
-        agg = counted.groupBy(*by).agg(F.percentile("_q_v", list(probs), F.col("_q_c")).alias("_q"))
-        return agg.select(*by, *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
     order = [F.col(c).asc_nulls_first() for c in by] + [F.col("_q_v").asc()]
-    spans = with_running_sum(counted, order, F.col("_q_c"), "_q_end", parts, 0)
+    spans = with_running_sum(counted, order, F.col("_q_c"), "_q_end", parts, max_distinct)
     groups = spans.groupBy(*by).agg(F.sum("_q_c").alias("_q_n"),
                                     F.min(F.col("_q_end") - F.col("_q_c")).alias("_q_g0"))
     # Without groups the counts table has one row, so it is broadcast.
