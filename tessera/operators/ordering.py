@@ -47,8 +47,10 @@ SINGLE_TASK_ROWS = 1_000_000
 
 
 def _small(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most limit + 1 rows)."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows. A plain count aggregates per partition
+    first; counting through ``limit`` would funnel up to that many rows per partition into
+    one task."""
+    return df.count() <= limit
 
 
 def with_running_sum(df: DataFrame, order: list[Column], value: Column, out: str,

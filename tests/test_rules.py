@@ -154,3 +154,14 @@ def test_crisis_flag_is_strict(spark):
     rows = [post(f"P{i}", "B", "Negative" if i < 2 else "Positive", 1, 2) for i in range(5)]
     r = brand.brand_measures(spark.createDataFrame(rows, POST_COLS)).first()
     assert r["crisis_flag"] == "✅ Normal"
+
+
+def test_stratified_split_keeps_class_proportions(spark):
+    from tessera.plans.ml import stratified_folds, stratified_split
+    df = spark.createDataFrame([(f"S{i:03d}", 1 if i < 30 else 0) for i in range(100)], "student_id string, is_placed int")
+    split = stratified_split(df, "is_placed", "student_id")
+    got = {r["is_placed"]: r["n"] for r in split.where("is_test").groupBy("is_placed").agg(F.count("*").alias("n")).collect()}
+    assert got == {1: 6, 0: 14}
+    folds = stratified_folds(df, "is_placed", "student_id", folds=5)
+    sizes = sorted(r["n"] for r in folds.groupBy("fold").agg(F.count("*").alias("n")).collect())
+    assert sizes == [20, 20, 20, 20, 20]
