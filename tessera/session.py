@@ -18,6 +18,13 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Checkpoint files are removed by Spark once their DataFrame is garbage collected.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Plans built from large column expressions would otherwise be rendered in full into
+    # every execution's description and kept by the status listener.
+    "spark.sql.maxPlanStringLength": "4096",
+    "spark.sql.debug.maxToStringFields": "25",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
 }
 
 
