@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.common import count_when, div0, mean_exact, pct, ratio, round_to
-from tessera.operators.ordering import exact_quantiles, ntile_of, with_ntile, with_rank
+from tessera.operators.ordering import checkpointed, exact_quantiles, ntile_of, with_ntile, with_rank
 
 MONEY = "decimal(24,2)"
 
@@ -422,7 +422,9 @@ def rfm_table(clean: DataFrame) -> DataFrame:
 def rfm_segments(clean: DataFrame) -> DataFrame:
     """Quintile scores from interpolated quantile edges (equal values share a score),
     recency reversed, their total and a named segment."""
-    rfm = rfm_table(clean)
+    # One row per customer, read by the quantile pass and the scoring pass: materialised
+    # once (a reliable checkpoint) instead of being recomputed from raw purchases by each.
+    rfm = checkpointed(rfm_table(clean))
     probs, names = [0.2, 0.4, 0.6, 0.8], ["e1", "e2", "e3", "e4"]
     # All three measures in one long table, so one ordering pass yields every edge.
     long = rfm.select(F.explode(F.array(
