@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join splitting, runtime
@@ -55,6 +57,11 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session without the setting (as in tests) gets a fresh scratch
+        # folder of its own; a cluster session must name shared storage.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared folder")
+        raise RuntimeError("spark.checkpoint.dir is not set; checkpoints and job outputs need a shared folder")
     return path.rstrip("/")
