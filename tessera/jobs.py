@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import checkpointed
 from tessera.operators.quality import null_profile as profile_tables
 from tessera.plans import brand, forecast, loading, ml, placement, ranking, retail, runs
 from tessera.session import shared_dir
@@ -600,7 +601,8 @@ def complaint_topics(spark, base_dir):
 
 
 def revenue_forecast(spark, base_dir):
-    series = retail.monthly_revenue_series(clean_sales(spark, base_dir))
+    # The series (categories x months) is read by several fitting passes: materialise it once.
+    series = checkpointed(retail.monthly_revenue_series(clean_sales(spark, base_dir)))
     return forecast.seasonal_forecast(series, ["category"])
 
 

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import checkpointed
 from tessera.plans import brand, forecast, ml, placement, retail
 from tessera.sources.tables import write_csv
 
@@ -36,7 +37,7 @@ def retail_analysis_run(purchases: DataFrame, products: DataFrame, out_dir: str)
     retention; writes the segment and forecast files."""
     clean = retail.clean_sales(purchases, products).persist()
     kpis = retail.retail_kpis(clean)
-    series = retail.monthly_revenue_series(clean).where(F.col("category") == "ALL")
+    series = checkpointed(retail.monthly_revenue_series(clean).where(F.col("category") == "ALL"))
     fc = forecast.seasonal_forecast(series, ["category"])
     rfm = retail.rfm_segments(clean)
     clusters = ml.rfm_kmeans_segments(clean)
