@@ -16,21 +16,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PART = "_range_part"
+# Rows that one range holds on average at most; more rows make more ranges.
+ROWS_PER_RANGE = 2_000_000
 
 
 def _ranges(df: DataFrame, order: list[Column], parts: int | None) -> DataFrame:
     """Range-partition on ``order``, tag each row with its range, and materialise the result.
 
-    The ranges are read twice (running values within a range, and per-range totals), and
-    both readers must see the same assignment of rows to ranges. A recomputation is not
-    guaranteed to give the same assignment (the range bounds come from a sample of rows
-    that arrive in shuffle order), so the tagged rows are checkpointed once to the shared
-    checkpoint folder: both readers then scan one copy, and a lost executor re-reads it.
+    The rows are materialised first, so that sampling for the range bounds and sizing the
+    ranges read the stored rows instead of computing them again. The tagged rows are read
+    twice (running values within a range, and per-range totals), and both readers must see
+    the same ranges; bounds sampled anew might differ, so they are stored as well.
     """
-    spark = df.sparkSession
-    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
-    return checkpointed(tagged)
+    stored = checkpointed(df)
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = parts or max(least, -(-stored.count() // ROWS_PER_RANGE))
+    return checkpointed(stored.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -41,29 +42,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Inputs with at most this many rows may be ordered in one task (a sort of that size is
-# cheap); larger ones always take the range-partitioned path.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def _small(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows. A plain count aggregates per partition
-    first; counting through ``limit`` would funnel up to that many rows per partition into
-    one task."""
-    return df.count() <= limit
-
-
 def with_running_sum(df: DataFrame, order: list[Column], value: Column, out: str,
-                     parts: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                     parts: int | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows up to and including this one in ``order``.
 
     ``order`` must be a total order (add a unique tie-break) so the result is deterministic.
-    Inputs proven to hold at most ``single_task_rows`` rows use one ordered window; any
-    larger input is range-partitioned.
     """
-    if single_task_rows and _small(df, single_task_rows):
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(out, F.sum(value).over(w))
     ranged = _ranges(df.withColumn("_rs_value", value), order, parts)
     local_w = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_rs_local", F.sum("_rs_value").over(local_w))
@@ -76,10 +60,10 @@ def with_running_sum(df: DataFrame, order: list[Column], value: Column, out: str
             .drop("_rs_value", "_rs_local", "_rs_offset", _PART))
 
 
-def with_position(df: DataFrame, order: list[Column], out: str = "_pos", parts: int | None = None,
-                  single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], out: str = "_pos",
+                  parts: int | None = None) -> DataFrame:
     """1-based position of each row in a total ``order`` (a distributed ROW_NUMBER)."""
-    return with_running_sum(df, order, F.lit(1).cast("bigint"), out, parts, single_task_rows)
+    return with_running_sum(df, order, F.lit(1).cast("bigint"), out, parts)
 
 
 def ntile_of(position: str | Column, n: str | Column, q: int) -> Column:
@@ -94,10 +78,10 @@ def ntile_of(position: str | Column, n: str | Column, q: int) -> Column:
             .otherwise(rem + F.floor((pos - big - 1) / F.greatest(base, F.lit(1))) + 1)).cast("int")
 
 
-def with_ntile(df: DataFrame, order: list[Column], q: int, out: str, parts: int | None = None,
-               single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def with_ntile(df: DataFrame, order: list[Column], q: int, out: str,
+               parts: int | None = None) -> DataFrame:
     """NTILE(q) over a total ``order`` of all rows."""
-    positioned = with_position(df, order, "_nt_pos", parts, single_task_rows)
+    positioned = with_position(df, order, "_nt_pos", parts)
     total = df.agg(F.count(F.lit(1)).alias("_nt_n"))
     return (positioned.crossJoin(F.broadcast(total))
             .withColumn(out, ntile_of("_nt_pos", "_nt_n", q))
@@ -105,7 +89,7 @@ def with_ntile(df: DataFrame, order: list[Column], q: int, out: str, parts: int
 
 
 def with_rank(df: DataFrame, key: str, out: str, descending: bool = False, nulls_last: bool = True,
-              parts: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+              parts: int | None = None) -> DataFrame:
     """Competition RANK of ``key`` over all rows (ties share, then gaps).
 
     rank = 1 + rows with a key strictly before this one, computed from per-key counts, so a
@@ -117,20 +101,18 @@ def with_rank(df: DataFrame, key: str, out: str, descending: bool = False, nulls
         order = [k.desc_nulls_last() if nulls_last else k.desc_nulls_first()]
     else:
         order = [k.asc_nulls_last() if nulls_last else k.asc_nulls_first()]
-    ranked = with_running_sum(counts, order, F.col("_rk_n"), "_rk_cum", parts, single_task_rows)
+    ranked = with_running_sum(counts, order, F.col("_rk_n"), "_rk_cum", parts)
     ranked = ranked.select(key, (F.col("_rk_cum") - F.col("_rk_n") + 1).cast("int").alias(out))
     return df.join(ranked, df[key].eqNullSafe(ranked[key]), "left").drop(ranked[key])
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], names: list[str],
-                    by: list[str] | None = None, parts: int | None = None,
-                    max_distinct: int = SINGLE_TASK_ROWS) -> DataFrame:
+                    by: list[str] | None = None, parts: int | None = None) -> DataFrame:
     """Quantiles by linear interpolation at position p (n - 1) of the ascending non-null
     values (the pandas / numpy default), one row per group of ``by``, as doubles.
 
     Values are first collapsed to distinct (value, count) pairs with map-side combining, so
-    a hot value or a small value domain shrinks before anything is ordered. At most
-    ``max_distinct`` pairs are ordered in one task; more are range-partitioned. Only the rows
+    a hot value or a small value domain shrinks before anything is ordered. Only the rows
     whose position span brackets a wanted position are then gathered, so no task ever holds
     a whole group.
     """
@@ -138,7 +120,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], names: list[s
     counted = (df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_q_v"))
                .agg(F.count(F.lit(1)).alias("_q_c")))
     order = [F.col(c).asc_nulls_first() for c in by] + [F.col("_q_v").asc()]
-    spans = with_running_sum(counted, order, F.col("_q_c"), "_q_end", parts, max_distinct)
+    spans = with_running_sum(counted, order, F.col("_q_c"), "_q_end", parts)
     groups = spans.groupBy(*by).agg(F.sum("_q_c").alias("_q_n"),
                                     F.min(F.col("_q_end") - F.col("_q_c")).alias("_q_g0"))
     # Without groups the counts table has one row, so it is broadcast.

@@ -22,45 +22,45 @@ def _same(a, b):
     return sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
-# 0 forces the range-partitioned path; the default takes the single-task path for small inputs.
-PATHS = [0, 1_000_000]
+# As many ranges as the session shuffles into, one, and more than there are distinct values.
+PARTS = [None, 1, 13]
 
 
-@pytest.mark.parametrize("limit", PATHS)
-def test_ntile_matches_window(values, limit):
+@pytest.mark.parametrize("parts", PARTS)
+def test_ntile_matches_window(values, parts):
     order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
-    got = with_ntile(values, order, 5, "t", single_task_rows=limit).select("id", "t")
+    got = with_ntile(values, order, 5, "t", parts=parts).select("id", "t")
     want = values.select("id", F.ntile(5).over(Window.orderBy(*order)).alias("t"))
     assert _same(got, want)
 
 
-@pytest.mark.parametrize("limit", PATHS)
-def test_rank_matches_window_with_ties_and_nulls(values, limit):
-    got = with_rank(values, "v", "r", descending=True, single_task_rows=limit).select("id", "r")
+@pytest.mark.parametrize("parts", PARTS)
+def test_rank_matches_window_with_ties_and_nulls(values, parts):
+    got = with_rank(values, "v", "r", descending=True, parts=parts).select("id", "r")
     want = values.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).cast("int").alias("r"))
     assert _same(got, want)
 
 
-@pytest.mark.parametrize("limit", PATHS)
-def test_running_sum_matches_window(values, limit):
+@pytest.mark.parametrize("parts", PARTS)
+def test_running_sum_matches_window(values, parts):
     order = [F.col("id").asc()]
-    got = with_running_sum(values, order, F.coalesce("v", F.lit(0.0)), "s", single_task_rows=limit).select("id", "s")
+    got = with_running_sum(values, order, F.coalesce("v", F.lit(0.0)), "s", parts=parts).select("id", "s")
     want = values.select("id", F.sum(F.coalesce("v", F.lit(0.0))).over(
         Window.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)).alias("s"))
     assert _same(got, want)
 
 
-@pytest.mark.parametrize("limit", PATHS)
-def test_quantiles_match_numpy(values, limit):
+@pytest.mark.parametrize("parts", PARTS)
+def test_quantiles_match_numpy(values, parts):
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = exact_quantiles(values, "v", probs, [f"q{i}" for i in range(len(probs))], max_distinct=limit).first()
+    got = exact_quantiles(values, "v", probs, [f"q{i}" for i in range(len(probs))], parts=parts).first()
     vals = np.array([r["v"] for r in values.collect() if r["v"] is not None])
     assert list(got) == pytest.approx(list(np.quantile(vals, probs)))
 
 
-@pytest.mark.parametrize("limit", PATHS)
-def test_grouped_quantiles_match_numpy(values, limit):
-    got = {r["g"]: r["q"] for r in exact_quantiles(values, "v", [0.3], ["q"], by=["g"], max_distinct=limit).collect()}
+@pytest.mark.parametrize("parts", PARTS)
+def test_grouped_quantiles_match_numpy(values, parts):
+    got = {r["g"]: r["q"] for r in exact_quantiles(values, "v", [0.3], ["q"], by=["g"], parts=parts).collect()}
     for g, q in got.items():
         vals = np.array([r["v"] for r in values.collect() if r["v"] is not None and r["g"] == g])
         assert q == pytest.approx(np.quantile(vals, 0.3))
