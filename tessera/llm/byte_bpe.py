@@ -23,8 +23,9 @@ import regex
 from pyspark.sql import DataFrame
 
 GAP, GONE = -1, -2
-# Words and runs between spaces that a worker remembers from one batch to the next.
-REMEMBERED = 500_000
+# Words and runs between spaces that a worker remembers from one slice to the next.
+REMEMBERED = 600_000
+SLICE = 4_000_000        # characters whose words are laid out together, at least one text
 
 
 def replay_merges(words: list[bytes], merges: dict[int, int], singles: list[int]) -> list[np.ndarray]:
@@ -116,7 +117,7 @@ class ByteBpe:
         Texts are cut at single spaces, since a word never reaches across one. A text in
         which a cut would touch other white space is matched as a whole instead.
         """
-        if len(self.words) + len(self.spaced) > 2 * REMEMBERED:
+        if len(self.words) + len(self.spaced) > REMEMBERED:
             self.words, self.opening, self.spaced = {}, {}, {}
         runs = [text.split(" ") for text in texts]
         heads = {r[0] for r in runs} - self.opening.keys()
@@ -141,6 +142,18 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def slices(batches: Iterable[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
+    """The batches' rows in slices of at most this many characters of text, or one row."""
+    for batch in batches:
+        sizes = np.cumsum([len(t or "") for t in batch["text"]])
+        start = 0
+        while start < len(batch):
+            done = sizes[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(sizes, done + most, side="right")))
+            yield batch.iloc[start:stop].reset_index(drop=True)
+            start = stop
+
+
 @functools.lru_cache(maxsize=2)
 def _shared(ranks_text: str, pattern: str) -> ByteBpe:
     return ByteBpe(ranks_text, pattern)
@@ -158,10 +171,10 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str, keep_ids: b
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = _shared(vocabulary.value, pattern)
-        for batch in batches:
-            ids = bpe.encode([t or "" for t in batch["text"]])
+        for rows in slices(batches, SLICE):
+            ids = bpe.encode([t or "" for t in rows["text"]])
             out = pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_tokens": [len(x) // 4 for x in ids],
+                "doc_id": rows["doc_id"], "n_tokens": [len(x) // 4 for x in ids],
                 "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
                 "decoded_sha256": [hashlib.sha256(bpe.decode(x)).hexdigest() for x in ids]})
             yield out.assign(ids=ids) if keep_ids else out

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.operators.ordering import checkpointed
+from tessera.llm.storage import stored
 
 SEED = 42
 # Fingerprints of one bucket that are compared in one place; larger buckets are dealt out
@@ -112,8 +112,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 3) -> D
     never name it (a group of only such rows has a null component_id). Other columns are
     ignored, and an empty table gives an empty result.
     """
-    marked = checkpointed(with_fingerprints(docs, words))
-    prints = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    marked = stored(with_fingerprints(docs, words))
+    prints = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     roots = connected_components(fingerprint_links(prints.select("fingerprint"), radius))
     grouped = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("group"))
@@ -126,7 +126,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> Da
     """``docs`` with one document of each near-duplicate group: the one with the smallest
     doc_id (of rows that repeat it, one). Rows without a doc_id cannot be named and stay."""
     groups = near_duplicate_groups(docs, words, radius).where(F.col("doc_id") == F.col("component_id"))
-    keep = checkpointed(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")))
+    keep = stored(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")))
     once = docs.join(keep.where("n = 1"), "doc_id", "left_semi")
     repeated = docs.join(keep.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return once.unionByName(repeated).unionByName(docs.where(F.col("doc_id").isNull())).select(docs.columns)

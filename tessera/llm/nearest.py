@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import checkpointed
+from tessera.llm.storage import stored
 
 SHARD_ROWS = 2048        # vectors in one tree, on average
 LEAF_ROWS = 48
@@ -104,7 +104,7 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, factor
     """
     spark = vectors.sparkSession
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = checkpointed(vectors.where("vec_id is not null").where(fine).where(F.exists("embedding", lambda x: x != 0))
+    sound = stored(vectors.where("vec_id is not null").where(fine).where(F.exists("embedding", lambda x: x != 0))
                          .groupBy("vec_id").agg(F.min(F.col("embedding").cast("array<double>")).alias("embedding")))
     shards = -(-sound.count() // SHARD_ROWS) or 1
 
@@ -113,7 +113,7 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, factor
         return pd.DataFrame([[len(rows["embedding"].iloc[0]), *(x.tobytes() for x in tree)]],
                             columns=[c.split()[0] for c in _TREE.split(", ")])
     keyed = sound.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).withColumn("dims", F.size("embedding"))
-    trees = checkpointed(keyed.groupBy("shard", "dims").applyInPandas(build, _TREE))
+    trees = stored(keyed.groupBy("shard", "dims").applyInPandas(build, _TREE))
     queries = sound.where(F.col("vec_id") % every == 0)
     blocks = -(-queries.count() // QUERY_BLOCK)
 

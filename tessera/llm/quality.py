@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import checkpointed
+from tessera.llm.storage import stored
 
 FEATURES = ("length", "word_length", "repeats", "distinct", "upper", "symbols", "marked_words", "bars", "digits")
 _SYMBOLS = re.compile(r"[^\w\s.,;:'\"()?-]")
@@ -109,7 +109,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out_fold: int | None
     several labels count once for each. Null and empty texts are scored like any other; rows
     without a doc_id are scored, never learnt from, and not held out.
     """
-    scored = checkpointed(with_statistics(docs))
+    scored = stored(with_statistics(docs))
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     held = F.coalesce(fold == held_out_fold, F.lit(False)) if held_out_fold is not None else F.lit(False)
     marked = labels.select("doc_id", F.col("quality").alias("label")).where("doc_id is not null")

@@ -24,10 +24,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.byte_bpe import SLICE, slices
 from tessera.session import shared_dir
 
 BLOCK_IDS = 1 << 20      # a block is closed once it holds this many ids
-REMEMBERED = 700_000     # words a worker keeps between batches
+REMEMBERED = 700_000     # runs between spaces that a worker keeps
 WORD_END = "</w>"
 BLOCK = ("part int, part_start bigint, n_tokens bigint, doc_ids binary, no_id binary, doc_sizes binary, "
          "ranked_ids binary, control binary, data binary")
@@ -138,8 +139,7 @@ def write_token_files(docs: DataFrame, model_path: str, end_id: int, folder: str
         part = 0
         for batch in batches:
             part = int(batch["part"].iloc[0]) if len(batch) else part
-            for begin in range(0, len(batch), 1000):
-                rows = batch.iloc[begin:begin + 1000]
+            for rows in slices([batch], SLICE):
                 for name, ids in zip(rows["doc_id"], tokenizer.encode([t or "" for t in rows["text"]])):
                     held.append((None if pd.isna(name) else int(name), ids + end))
                     size += len(ids) // 4 + 1

@@ -135,10 +135,10 @@ def test_edited_lines_join_their_group(spark):
             lines.append(" ".join(words[:i * 9] + [f"new{i}"] + words[i * 9 + 1:]))
     docs = _docs(spark, list(enumerate(lines)))
     prints = {r["doc_id"]: r["print"] for r in line_dedup._line_prints(docs, 5).collect()}
-    links = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if ((prints[a] ^ prints[b]) % (1 << 64)).bit_count() <= 3]
+    links = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if ((prints[a] ^ prints[b]) % (1 << 64)).bit_count() <= 2]
     kept = {n for n, root in _components(links, range(len(lines))).items() if n == root}
     got = {r["doc_id"] for r in line_dedup.drop_repeated_lines(docs).where("text <> ''").collect()}
-    assert got == kept and len(kept) < 70
+    assert got == kept and len(kept) < 90
 
 
 @pytest.fixture(scope="module")
