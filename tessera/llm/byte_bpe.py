@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 GAP, GONE = -1, -2
 # Words and runs between spaces that a worker remembers from one slice to the next.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 SLICE = 4_000_000        # characters whose words are laid out together, at least one text
 
 

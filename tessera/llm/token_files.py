@@ -28,7 +28,7 @@ from tessera.llm.byte_bpe import SLICE, slices
 from tessera.session import shared_dir
 
 BLOCK_IDS = 1 << 20      # a block is closed once it holds this many ids
-REMEMBERED = 700_000     # runs between spaces that a worker keeps
+REMEMBERED = 1_000_000     # runs between spaces that a worker keeps
 WORD_END = "</w>"
 BLOCK = ("part int, part_start bigint, n_tokens bigint, doc_ids binary, no_id binary, doc_sizes binary, "
          "ranked_ids binary, control binary, data binary")
