@@ -571,19 +571,24 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{root}/checkpoint", f"{root}/output"
 
 
+def _table_files(base_dir: str, table: str) -> str:
+    """A pattern for a table to stream, be it one file or a folder of part files."""
+    return f"{base_dir}/{{{table}}}.parquet"
+
+
 def stream_crisis_alerts(spark, base_dir):
     checkpoint, output = _stream_dirs(spark, "crisis_alerts")
-    return crisis.run_crisis_alerts(spark, base_dir, checkpoint, output, files="posts.parquet")
+    return crisis.run_crisis_alerts(spark, _table_files(base_dir, "posts"), checkpoint, output)
 
 
 def candidate_registry_stream(spark, base_dir):
     checkpoint, output = _stream_dirs(spark, "candidate_registry")
-    return candidates.run_registry(spark, base_dir, checkpoint, output, files="candidate_feed.parquet")
+    return candidates.run_registry(spark, _table_files(base_dir, "candidate_feed"), checkpoint, output)
 
 
 def stream_candidate_leaderboard(spark, base_dir):
     checkpoint, state = _stream_dirs(spark, "live_leaderboard")
-    return candidates.run_leaderboard(spark, base_dir, checkpoint, state, files="candidate_feed.parquet")
+    return candidates.run_leaderboard(spark, _table_files(base_dir, "candidate_feed"), checkpoint, state)
 
 
 # ------------------------------------------------------------------------------ models, forecasts and runs

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join splitting, runtime
@@ -51,17 +49,13 @@ def use_shared_checkpoints(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, stream state tables and lineage cuts live below it. The
-    folder must be on storage every executor can reach, so it is never invented here.
+    Streaming checkpoints, stream state tables and lineage cuts live below it. The folder
+    must be on storage that every executor can reach.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
-        # A single-machine session without the setting (as in tests) gets a fresh scratch
-        # folder of its own; a cluster session must name shared storage.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; checkpoints and job outputs need a shared folder")
+        # Without the setting, the warehouse is the storage that the session names for tables.
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
     return path.rstrip("/")

@@ -4,6 +4,7 @@ batch answer over all rows."""
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tessera import jobs
 from tessera.plans import ranking
 from tessera.sources.tables import read_table
 from tessera.streaming import candidates, crisis
@@ -60,3 +61,10 @@ def test_crisis_alerts_survive_restart(spark, sf001, tmp_path):
         F.count(F.lit(1)).alias("posts"), F.count_if(F.col("r.true_sentiment") == "Negative").alias("negatives"))
     cols = ["brand", "hour_start", "posts", "negatives"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_a_table_of_part_files_streams_like_one_file(spark, sf001, tmp_path):
+    for table in ("posts", "candidate_feed"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for job in (jobs.stream_crisis_alerts, jobs.candidate_registry_stream):
+        assert job(spark, str(tmp_path)).count() == job(spark, sf001).count() > 0
