@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators.ordering import checkpointed
 from tessera.operators.quality import null_profile as profile_tables
 from tessera.plans import brand, forecast, loading, ml, placement, ranking, retail, runs
+from tessera.plans.explanations import explain
 from tessera.session import shared_dir
 from tessera.sources.tables import SCHEMAS, read_table
 from tessera.streaming import candidates, crisis
@@ -544,7 +545,7 @@ def candidate_score_breakdown(spark, base_dir):
 
 
 def leaderboard_explanations(spark, base_dir):
-    top = ranking.explain(ranking.leaderboard(_scored(spark, base_dir)))
+    top = explain(ranking.leaderboard(_scored(spark, base_dir)), list(ranking.KEYWORD_FAMILIES))
     return top.select("candidate_id", "rank", "final_score", "reasoning")
 
 
@@ -593,8 +594,29 @@ def stream_candidate_leaderboard(spark, base_dir):
 
 # ------------------------------------------------------------------------------ models, forecasts and runs
 
+def _placement_models(spark, base_dir, folds=0):
+    return ml.placement_models(*_t(spark, base_dir, "students", "applications"), folds)
+
+
 def placement_classifier_comparison(spark, base_dir):
-    return ml.placement_classifier_comparison(*_t(spark, base_dir, "students", "applications"))
+    return ml.placement_classifier_comparison(_placement_models(spark, base_dir, folds=5))
+
+
+def placement_roc_curves(spark, base_dir):
+    return ml.roc_curves(_placement_models(spark, base_dir))
+
+
+def placement_class_report(spark, base_dir):
+    return ml.placement_class_report(_placement_models(spark, base_dir))
+
+
+def placement_feature_importance(spark, base_dir):
+    return ml.placement_feature_importance(_placement_models(spark, base_dir))
+
+
+def placement_risk_scores(spark, base_dir):
+    students, applications = _t(spark, base_dir, "students", "applications")
+    return ml.placement_risk_scores(students, applications, ml.placement_models(students, applications))
 
 
 def rfm_kmeans_segments(spark, base_dir):

@@ -98,4 +98,4 @@ def placement_analysis_run(students: DataFrame, companies: DataFrame, applicatio
 
 
 def placement_models(students: DataFrame, applications: DataFrame) -> DataFrame:
-    return ml.placement_classifier_comparison(students, applications)
+    return ml.placement_classifier_comparison(ml.placement_models(students, applications, folds=5))
