@@ -1,8 +1,9 @@
 """Jobs: each binds one query to the raw tables under a folder.
 
 Every function takes ``(spark, base_dir)``, reads the Parquet tables it needs from
-``base_dir`` with their declared schemas, and returns the query's DataFrame without running
-it. The queries themselves live in ``tessera.plans`` and take DataFrames, so they run
+``base_dir`` with their declared schemas, and returns the query's DataFrame. Jobs that keep
+a table or a report write them to a new folder under ``tables/<job>`` of the shared storage
+and return the table as written. The queries themselves live in ``tessera.plans`` and take DataFrames, so they run
 unchanged over any source (Parquet, CSV, a catalog table, a stream's micro-batch).
 """
 
@@ -26,6 +27,17 @@ def _t(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, n) for n in names]
 
 
+def _run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh output folder for one run of a job, under the shared checkpoint folder."""
+    return f"{shared_dir(spark)}/tables/{job}/run-{uuid.uuid4().hex}"
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder, and read from there."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 # ------------------------------------------------------------------------------ retail
 
 def monthly_revenue(spark, base_dir):
@@ -96,20 +108,29 @@ def cohort_activity(spark, base_dir):
     return retail.cohort_activity(*_t(spark, base_dir, "purchases"))
 
 
-def clean_sales(spark, base_dir):
+def _clean(spark, base_dir):
     return retail.clean_sales(*_t(spark, base_dir, "purchases", "products"))
 
 
+def clean_sales(spark, base_dir):
+    """Write the clean sales table and, beside it, how many rows were removed as outliers."""
+    folder = _run_dir(spark, "clean_sales")
+    clean = _written(_clean(spark, base_dir), f"{folder}/sales")
+    _written(retail.outlier_report(*_t(spark, base_dir, "purchases"), clean), f"{folder}/outliers")
+    return clean
+
+
 def retail_kpis(spark, base_dir):
-    return retail.retail_kpis(clean_sales(spark, base_dir))
+    return retail.retail_kpis(_clean(spark, base_dir))
 
 
 def rfm_segments(spark, base_dir):
-    return retail.rfm_segments(clean_sales(spark, base_dir))
+    """Write the customer RFM table."""
+    return _written(retail.rfm_segments(_clean(spark, base_dir)), _run_dir(spark, "rfm_segments"))
 
 
 def rfm_segment_summary(spark, base_dir):
-    return retail.rfm_segment_summary(rfm_segments(spark, base_dir))
+    return retail.rfm_segment_summary(retail.rfm_segments(_clean(spark, base_dir)))
 
 
 def rfm_ntile_segments(spark, base_dir):
@@ -117,15 +138,15 @@ def rfm_ntile_segments(spark, base_dir):
 
 
 def cohort_retention(spark, base_dir):
-    return retail.cohort_retention(clean_sales(spark, base_dir))
+    return retail.cohort_retention(_clean(spark, base_dir))
 
 
 def revenue_breakdown(spark, base_dir):
-    return retail.revenue_breakdown(clean_sales(spark, base_dir))
+    return retail.revenue_breakdown(_clean(spark, base_dir))
 
 
 def monthly_revenue_series(spark, base_dir):
-    return retail.monthly_revenue_series(clean_sales(spark, base_dir))
+    return retail.monthly_revenue_series(_clean(spark, base_dir))
 
 
 def retail_measures(spark, base_dir):
@@ -319,7 +340,9 @@ def placement_rate_by_state(spark, base_dir):
 
 
 def student_feature_table(spark, base_dir):
-    return placement.student_feature_table(*_t(spark, base_dir, 'students', 'applications'))
+    """Write the student feature table."""
+    features = placement.student_feature_table(*_t(spark, base_dir, "students", "applications"))
+    return _written(features, _run_dir(spark, "student_features"))
 
 
 def cgpa_outlier_report(spark, base_dir):
@@ -357,7 +380,8 @@ def approx_package_quantiles(spark, base_dir):
 # ------------------------------------------------------------------------------ brand
 
 def posts_load_dedup(spark, base_dir):
-    return brand.posts_load_dedup(*_t(spark, base_dir, "posts"))
+    """Write the current posts table, merged from all loads."""
+    return _written(brand.posts_load_dedup(*_t(spark, base_dir, "posts")), _run_dir(spark, "current_posts"))
 
 
 def sentiment_distribution(spark, base_dir):
@@ -441,7 +465,11 @@ def brand_kpi_status(spark, base_dir):
 
 
 def post_text_cleaning(spark, base_dir):
-    return brand.post_text_cleaning(*_t(spark, base_dir, "posts"))
+    """Write the posts with their clean text and the mean word counts before and after."""
+    posts, folder = *_t(spark, base_dir, "posts"), _run_dir(spark, "clean_posts")
+    cleaned = _written(brand.posts_with_clean_text(posts), f"{folder}/posts")
+    _written(brand.cleaning_report(posts), f"{folder}/word_counts")
+    return cleaned.select("post_id", "clean_text", "word_count_clean")
 
 
 def post_sentiment_scoring(spark, base_dir):
@@ -458,11 +486,6 @@ def sarcasm_review_queue(spark, base_dir):
 
 # ------------------------------------------------------------------------------ loading and profiling
 
-def _run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for one run of a job, under the shared checkpoint folder."""
-    return f"{shared_dir(spark)}/tables/{job}/run-{uuid.uuid4().hex}"
-
-
 def placement_tables_load(spark, base_dir):
     names = ["students", "companies", "applications", "interviews"]
     tables = dict(zip(names, _t(spark, base_dir, *names)))
@@ -493,7 +516,12 @@ def null_profile(spark, base_dir):
 # ------------------------------------------------------------------------------ candidate ranking
 
 def candidate_feed_validation(spark, base_dir):
-    return ranking.candidate_feed_validation(*_t(spark, base_dir, "candidate_feed"))
+    """Write every line's outcome, the rejected lines with their reason, and lines per outcome."""
+    feed, folder = *_t(spark, base_dir, "candidate_feed"), _run_dir(spark, "feed_validation")
+    outcomes = _written(ranking.candidate_feed_validation(feed), f"{folder}/outcomes")
+    _written(ranking.rejected_lines(feed, outcomes), f"{folder}/quarantine")
+    _written(ranking.validation_report(outcomes), f"{folder}/counts")
+    return outcomes
 
 
 def _scored(spark, base_dir):
@@ -550,10 +578,12 @@ def leaderboard_explanations(spark, base_dir):
 
 
 def candidate_leaderboard(spark, base_dir):
-    """Rank the feed, write the leaderboard file and return it as written."""
+    """Rank the feed, write the leaderboard file and its audit, and return it as written."""
     board = ranking.ranked_leaderboard(*_t(spark, base_dir, "candidate_feed"))
-    path = _run_dir(spark, "leaderboard")
+    folder = _run_dir(spark, "leaderboard")
+    path = f"{folder}/board"
     ranking.write_leaderboard(board, path)
+    _written(ranking.audit_leaderboard(ranking.read_lines(spark, path)), f"{folder}/audit")
     return spark.read.option("header", True).option("escape", '"').csv(path)
 
 
@@ -620,7 +650,7 @@ def placement_risk_scores(spark, base_dir):
 
 
 def rfm_kmeans_segments(spark, base_dir):
-    return ml.rfm_kmeans_segments(clean_sales(spark, base_dir))
+    return ml.rfm_kmeans_segments(_clean(spark, base_dir))
 
 
 def complaint_topics(spark, base_dir):
@@ -629,7 +659,7 @@ def complaint_topics(spark, base_dir):
 
 def revenue_forecast(spark, base_dir):
     # The series (categories x months) is read by several fitting passes: materialise it once.
-    series = checkpointed(retail.monthly_revenue_series(clean_sales(spark, base_dir)))
+    series = checkpointed(retail.monthly_revenue_series(_clean(spark, base_dir)))
     return forecast.seasonal_forecast(series, ["category"])
 
 

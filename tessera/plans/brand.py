@@ -125,7 +125,7 @@ def verified_influence(posts: DataFrame) -> DataFrame:
 
 def sentiment_volatility(brand_metrics: DataFrame) -> DataFrame:
     """Mean, population standard deviation and range of the vendor's monthly scores."""
-    m = brand_metrics.dropDuplicates(["metric_id"])
+    m = brand_metrics.distinct()
     v = F.col("avg_sentiment_score")
     g = m.groupBy("brand").agg(mean_exact(v).alias("mean"), F.stddev_pop(v.cast("double")).alias("sd"),
                                (F.max(v) - F.min(v)).alias("rng"))
@@ -350,6 +350,13 @@ def post_text_cleaning(posts: DataFrame, stopwords: list[str] | None = None, lem
                                                F.size(toks).cast("int").alias("word_count_clean"))
 
 
+def posts_with_clean_text(posts: DataFrame, stopwords: list[str] | None = None, lemmas: dict | None = None) -> DataFrame:
+    """Every current post with its cleaned text and word count beside the stored columns."""
+    toks = tx.clean_text(F.col("text"), stopwords, lemmas)
+    return current_posts(posts).select("*", F.array_join(toks, " ").alias("clean_text"),
+                                       F.size(toks).cast("int").alias("word_count_clean"))
+
+
 def cleaning_report(posts: DataFrame, stopwords: list[str] | None = None, lemmas: dict | None = None) -> DataFrame:
     """Mean word count before (white-space tokens of the raw text) and after cleaning."""
     p = current_posts(posts, "text")

@@ -28,21 +28,24 @@ OFFER_SET = ["Selected", ACCEPTED]
 
 # ---------------------------------------------------------------------------- inputs
 
+# Copies of a row are identical, so whole rows are compared: a hash aggregate over the columns
+# that a query reads, where keeping a first row per key would need a sort.
+
 def students_once(students: DataFrame) -> DataFrame:
-    return students.dropDuplicates(["student_id"])
+    return students.distinct()
 
 
 def companies_once(companies: DataFrame) -> DataFrame:
-    return companies.dropDuplicates(["company_id"])
+    return companies.distinct()
 
 
 def interviews_once(interviews: DataFrame) -> DataFrame:
-    return interviews.dropDuplicates(["interview_id"])
+    return interviews.distinct()
 
 
 def applications_once(applications: DataFrame) -> DataFrame:
     """One row per application_id with the mapped status in ``st`` (``status`` stays as stored)."""
-    return applications.dropDuplicates(["application_id"]).withColumn("st", canonical_status("status"))
+    return applications.distinct().withColumn("st", canonical_status("status"))
 
 
 def branch_key(c: str = "branch") -> Column:

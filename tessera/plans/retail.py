@@ -26,9 +26,10 @@ MONEY = "decimal(24,2)"
 # ---------------------------------------------------------------------------- inputs
 
 def purchases_once(purchases: DataFrame, *cols: str) -> DataFrame:
-    """One row per transaction_id (copies are identical), optionally pruned to ``cols``."""
+    """One row per transaction_id, optionally pruned to ``cols``. Copies are identical, so
+    whole rows are compared: a hash aggregate, where keeping a first row would need a sort."""
     df = purchases.select("transaction_id", *[c for c in cols if c != "transaction_id"]) if cols else purchases
-    return df.dropDuplicates(["transaction_id"])
+    return df.distinct()
 
 
 def sales_rows(purchases: DataFrame, *cols: str) -> DataFrame:
@@ -231,7 +232,7 @@ def segment_ltv(customers: DataFrame) -> DataFrame:
     """Per stored customer tier: customers and statistics of stored lifetime value, order
     count and loyalty points."""
     once = customers.select("customer_id", "customer_segment", "lifetime_value", "total_orders",
-                            "loyalty_points").dropDuplicates(["customer_id"])
+                            "loyalty_points").distinct()
     return once.groupBy("customer_segment").agg(
         F.count(F.lit(1)).alias("customers"),
         round_to(mean_exact("lifetime_value"), 2, "decimal(16,2)").alias("avg_ltv"),
@@ -243,7 +244,7 @@ def segment_ltv(customers: DataFrame) -> DataFrame:
 
 def customer_acquisition(customers: DataFrame) -> DataFrame:
     """New registrations per month and their running total (a NULL month sorts first)."""
-    monthly = (customers.select("customer_id", "registration_date").dropDuplicates(["customer_id"])
+    monthly = (customers.select("customer_id", "registration_date").distinct()
                .groupBy(F.date_format("registration_date", "yyyy-MM").alias("reg_month"))
                .agg(F.count(F.lit(1)).alias("new_customers")))
     w = Window.orderBy(F.col("reg_month").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
@@ -347,6 +348,14 @@ def clean_sales(purchases: DataFrame, products: DataFrame, lo: float = 0.01, hi:
         F.try_divide(gp.cast("double") * 100.0, F.col("net_amount").cast("double")).alias("margin_pct"))
 
 
+def outlier_report(purchases: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row: sales before trimming, rows kept and removed, and the range of line values kept."""
+    kept = clean.agg(F.count(F.lit(1)).alias("rows_kept"), F.min("net_amount").alias("lowest_kept"),
+                     F.max("net_amount").alias("highest_kept"))
+    return sales_rows(purchases, "return_flag").agg(F.count(F.lit(1)).alias("sales_rows")).crossJoin(kept).withColumn(
+        "rows_removed", F.col("sales_rows") - F.col("rows_kept"))
+
+
 def retail_kpis(clean: DataFrame) -> DataFrame:
     """Headline KPIs over clean sales; the margin is a mean of line margins."""
     return clean.agg(
