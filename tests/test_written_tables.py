@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from tessera import jobs
-from tests.conftest import rows
+from conftest import rows
 
 
 @pytest.fixture
