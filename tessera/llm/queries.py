@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import (byte_bpe, html_text, line_dedup, mixing, near_dedup, nearest, quality, sketches, token_files,
-                         url_filter)
+from tessera.llm import (byte_bpe, clustering, decontamination, html_text, line_dedup, mixing, near_dedup, nearest, quality,
+                         resampling, sketches, token_files, url_filter)
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 # Split pattern of the byte-level vocabularies: contractions, letters, digits, other marks,
@@ -78,3 +78,18 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     files = token_files.new_folder(spark)
     token_files.write_token_files(_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), END_ID, files)
     return token_files.read_token_files(spark, files)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth of the documents whose words are most like the benchmark's."""
+    return resampling.resampled_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of benchmark items."""
+    return decontamination.benchmark_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, and how tight the clusters are."""
+    return clustering.cluster_vectors(_table(spark, folder, "embeddings"))
