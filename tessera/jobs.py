@@ -10,18 +10,21 @@ unchanged over any source (Parquet, CSV, a catalog table, a stream's micro-batch
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import checkpointed
 from tessera.operators.quality import null_profile as profile_tables
-from tessera.plans import brand, forecast, loading, ml, placement, ranking, retail, runs
+from tessera.plans import brand, cubes, forecast, loading, ml, placement, ranking, retail, runs
 from tessera.plans.explanations import explain
 from tessera.session import shared_dir
 from tessera.sources.tables import SCHEMAS, read_table
 from tessera.streaming import candidates, crisis
 
+Job = Callable[[SparkSession, str], DataFrame]
+
 
 def _t(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, n) for n in names]
@@ -38,78 +41,40 @@ def _written(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-# ------------------------------------------------------------------------------ retail
-
-def monthly_revenue(spark, base_dir):
-    return retail.monthly_revenue(*_t(spark, base_dir, "purchases"))
-
-
-def top_products(spark, base_dir):
-    return retail.top_products(*_t(spark, base_dir, "products", "purchases"))
-
-
-def category_performance(spark, base_dir):
-    return retail.category_performance(*_t(spark, base_dir, "products", "purchases"))
-
-
-def segment_ltv(spark, base_dir):
-    return retail.segment_ltv(*_t(spark, base_dir, "customers"))
-
-
-def regional_revenue(spark, base_dir):
-    return retail.regional_revenue(*_t(spark, base_dir, "purchases"))
-
-
-def category_returns(spark, base_dir):
-    return retail.category_returns(*_t(spark, base_dir, "purchases", "products"))
-
-
-def channel_performance(spark, base_dir):
-    return retail.channel_performance(*_t(spark, base_dir, "purchases"))
-
-
-def revenue_yoy(spark, base_dir):
-    return retail.revenue_yoy(*_t(spark, base_dir, "purchases"))
-
-
-def season_revenue(spark, base_dir):
-    return retail.season_revenue(*_t(spark, base_dir, "purchases"))
-
-
-def payment_mix(spark, base_dir):
-    return retail.payment_mix(*_t(spark, base_dir, "purchases"))
-
-
-def customer_acquisition(spark, base_dir):
-    return retail.customer_acquisition(*_t(spark, base_dir, "customers"))
-
+def _query(plan: Callable[..., DataFrame], *tables: str) -> Job:
+    """The job that applies ``plan`` to these tables."""
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        return plan(*_t(spark, base_dir, *tables))
+    return job
 
-def reorder_alerts(spark, base_dir):
-    return retail.reorder_alerts(*_t(spark, base_dir, "products", "purchases"))
 
+def _on_clean_sales(plan: Callable[[DataFrame], DataFrame]) -> Job:
+    """The job that applies ``plan`` to the clean sales."""
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        return plan(_clean(spark, base_dir))
+    return job
 
-def customer_pareto(spark, base_dir):
-    return retail.customer_pareto(*_t(spark, base_dir, "purchases"))
-
-
-def top_product_per_category(spark, base_dir):
-    return retail.top_product_per_category(*_t(spark, base_dir, "products", "purchases"))
-
-
-def repeat_buyer_rate(spark, base_dir):
-    return retail.repeat_buyer_rate(*_t(spark, base_dir, "purchases"))
-
-
-def churned_customers(spark, base_dir):
-    return retail.churned_customers(*_t(spark, base_dir, "purchases"))
-
-
-def cohort_activity(spark, base_dir):
-    return retail.cohort_activity(*_t(spark, base_dir, "purchases"))
 
+# ------------------------------------------------------------------------------ retail
 
-def _clean(spark, base_dir):
-    return retail.clean_sales(*_t(spark, base_dir, "purchases", "products"))
+monthly_revenue = _query(retail.monthly_revenue, "purchases")
+top_products = _query(retail.top_products, "products", "purchases")
+category_performance = _query(retail.category_performance, "products", "purchases")
+segment_ltv = _query(retail.segment_ltv, "customers")
+regional_revenue = _query(retail.regional_revenue, "purchases")
+category_returns = _query(retail.category_returns, "purchases", "products")
+channel_performance = _query(retail.channel_performance, "purchases")
+revenue_yoy = _query(retail.revenue_yoy, "purchases")
+season_revenue = _query(retail.season_revenue, "purchases")
+payment_mix = _query(retail.payment_mix, "purchases")
+customer_acquisition = _query(retail.customer_acquisition, "customers")
+reorder_alerts = _query(retail.reorder_alerts, "products", "purchases")
+customer_pareto = _query(retail.customer_pareto, "purchases")
+top_product_per_category = _query(retail.top_product_per_category, "products", "purchases")
+repeat_buyer_rate = _query(retail.repeat_buyer_rate, "purchases")
+churned_customers = _query(retail.churned_customers, "purchases")
+cohort_activity = _query(retail.cohort_activity, "purchases")
+_clean = _query(retail.clean_sales, "purchases", "products")
 
 
 def clean_sales(spark, base_dir):
@@ -120,8 +85,7 @@ def clean_sales(spark, base_dir):
     return clean
 
 
-def retail_kpis(spark, base_dir):
-    return retail.retail_kpis(_clean(spark, base_dir))
+retail_kpis = _on_clean_sales(retail.retail_kpis)
 
 
 def rfm_segments(spark, base_dir):
@@ -133,210 +97,62 @@ def rfm_segment_summary(spark, base_dir):
     return retail.rfm_segment_summary(retail.rfm_segments(_clean(spark, base_dir)))
 
 
-def rfm_ntile_segments(spark, base_dir):
-    return retail.rfm_ntile_segments(*_t(spark, base_dir, "purchases"))
-
-
-def cohort_retention(spark, base_dir):
-    return retail.cohort_retention(_clean(spark, base_dir))
-
-
-def revenue_breakdown(spark, base_dir):
-    return retail.revenue_breakdown(_clean(spark, base_dir))
-
-
-def monthly_revenue_series(spark, base_dir):
-    return retail.monthly_revenue_series(_clean(spark, base_dir))
-
-
-def retail_measures(spark, base_dir):
-    return retail.retail_measures(*_t(spark, base_dir, "purchases", "products"))
-
-
-def retail_period_measures(spark, base_dir):
-    return retail.retail_period_measures(*_t(spark, base_dir, "purchases"))
-
-
-def approx_sales_trim_bounds(spark, base_dir):
-    return retail.approx_sales_trim_bounds(*_t(spark, base_dir, "purchases"))
-
-
-def approx_monthly_active_customers(spark, base_dir):
-    return retail.approx_monthly_active_customers(*_t(spark, base_dir, "purchases"))
+rfm_ntile_segments = _query(retail.rfm_ntile_segments, "purchases")
+cohort_retention = _on_clean_sales(retail.cohort_retention)
+revenue_breakdown = _on_clean_sales(retail.revenue_breakdown)
+monthly_revenue_series = _on_clean_sales(retail.monthly_revenue_series)
+retail_measures = _query(retail.retail_measures, "purchases", "products")
+retail_measure_cube = _query(cubes.retail_measure_cube, "purchases", "products")
+retail_period_measures = _query(retail.retail_period_measures, "purchases")
+approx_sales_trim_bounds = _query(retail.approx_sales_trim_bounds, "purchases")
+approx_monthly_active_customers = _query(retail.approx_monthly_active_customers, "purchases")
 
 
 # ------------------------------------------------------------------------------ placement
 
-def placement_by_branch(spark, base_dir):
-    return placement.placement_by_branch(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def top_recruiters(spark, base_dir):
-    return placement.top_recruiters(*_t(spark, base_dir, 'companies', 'applications'))
-
-
-def cgpa_band_outcomes(spark, base_dir):
-    return placement.cgpa_band_outcomes(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def sector_packages(spark, base_dir):
-    return placement.sector_packages(*_t(spark, base_dir, 'companies', 'applications'))
-
-
-def monthly_application_trend(spark, base_dir):
-    return placement.monthly_application_trend(*_t(spark, base_dir, 'applications'))
-
-
-def multi_offer_students(spark, base_dir):
-    return placement.multi_offer_students(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def unplaced_profiles(spark, base_dir):
-    return placement.unplaced_profiles(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def never_shortlisted(spark, base_dir):
-    return placement.never_shortlisted(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def stuck_applicants(spark, base_dir):
-    return placement.stuck_applicants(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def eligibility_gap(spark, base_dir):
-    return placement.eligibility_gap(*_t(spark, base_dir, 'companies', 'students', 'applications'))
-
-
-def placement_period_measures(spark, base_dir):
-    return placement.placement_period_measures(*_t(spark, base_dir, 'applications'))
-
-
-def interview_type_stats(spark, base_dir):
-    return placement.interview_type_stats(*_t(spark, base_dir, 'interviews'))
-
-
-def interview_difficulty(spark, base_dir):
-    return placement.interview_difficulty(*_t(spark, base_dir, 'companies', 'applications', 'interviews'))
-
-
-def internship_outcomes(spark, base_dir):
-    return placement.internship_outcomes(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def skill_placement_rate(spark, base_dir):
-    return placement.skill_placement_rate(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def package_ranks(spark, base_dir):
-    return placement.package_ranks(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def furthest_stage(spark, base_dir):
-    return placement.furthest_stage(*_t(spark, base_dir, 'applications'))
-
-
-def package_distribution(spark, base_dir):
-    return placement.package_distribution(*_t(spark, base_dir, 'applications'))
-
-
-def first_vs_latest(spark, base_dir):
-    return placement.first_vs_latest(*_t(spark, base_dir, 'applications'))
-
-
-def company_repeat_visits(spark, base_dir):
-    return placement.company_repeat_visits(*_t(spark, base_dir, 'companies'))
-
-
-def skill_match(spark, base_dir):
-    return placement.skill_match(*_t(spark, base_dir, 'students', 'companies', 'applications'))
-
-
-def batch_outcomes(spark, base_dir):
-    return placement.batch_outcomes(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def placement_kpi_summary(spark, base_dir):
-    return placement.placement_kpi_summary(*_t(spark, base_dir, 'students', 'applications', 'companies'))
-
-
-def time_to_offer(spark, base_dir):
-    return placement.time_to_offer(*_t(spark, base_dir, 'applications', 'companies'))
-
-
-def offer_declines(spark, base_dir):
-    return placement.offer_declines(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def branch_band_matrix(spark, base_dir):
-    return placement.branch_band_matrix(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def college_year_outcomes(spark, base_dir):
-    return placement.college_year_outcomes(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def top_students(spark, base_dir):
-    return placement.top_students(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def shortlist_efficiency(spark, base_dir):
-    return placement.shortlist_efficiency(*_t(spark, base_dir, 'companies', 'applications'))
-
-
-def round_progression(spark, base_dir):
-    return placement.round_progression(*_t(spark, base_dir, 'interviews'))
-
-
-def sector_conversion(spark, base_dir):
-    return placement.sector_conversion(*_t(spark, base_dir, 'companies', 'applications'))
-
-
-def skill_gap(spark, base_dir):
-    return placement.skill_gap(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def top_skills(spark, base_dir):
-    return placement.top_skills(*_t(spark, base_dir, 'students'))
-
-
-def placement_likelihood(spark, base_dir):
-    return placement.placement_likelihood(*_t(spark, base_dir, 'students'))
-
-
-def branch_package_summary(spark, base_dir):
-    return placement.branch_package_summary(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def best_paid_branch(spark, base_dir):
-    return placement.best_paid_branch(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def top_student_per_company(spark, base_dir):
-    return placement.top_student_per_company(*_t(spark, base_dir, 'applications', 'companies', 'students'))
-
-
-def cgpa_package_points(spark, base_dir):
-    return placement.cgpa_package_points(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def branch_parity(spark, base_dir):
-    return placement.branch_parity(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def company_return_rate(spark, base_dir):
-    return placement.company_return_rate(*_t(spark, base_dir, 'companies'))
-
-
-def placement_rate_by_band(spark, base_dir):
-    return placement.placement_rate_by_band(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def branch_status_matrix(spark, base_dir):
-    return placement.branch_status_matrix(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def placement_rate_by_state(spark, base_dir):
-    return placement.placement_rate_by_state(*_t(spark, base_dir, 'students', 'applications'))
+placement_by_branch = _query(placement.placement_by_branch, "students", "applications")
+top_recruiters = _query(placement.top_recruiters, "companies", "applications")
+cgpa_band_outcomes = _query(placement.cgpa_band_outcomes, "students", "applications")
+sector_packages = _query(placement.sector_packages, "companies", "applications")
+monthly_application_trend = _query(placement.monthly_application_trend, "applications")
+multi_offer_students = _query(placement.multi_offer_students, "students", "applications")
+unplaced_profiles = _query(placement.unplaced_profiles, "students", "applications")
+never_shortlisted = _query(placement.never_shortlisted, "students", "applications")
+stuck_applicants = _query(placement.stuck_applicants, "students", "applications")
+eligibility_gap = _query(placement.eligibility_gap, "companies", "students", "applications")
+placement_period_measures = _query(placement.placement_period_measures, "applications")
+interview_type_stats = _query(placement.interview_type_stats, "interviews")
+interview_difficulty = _query(placement.interview_difficulty, "companies", "applications", "interviews")
+internship_outcomes = _query(placement.internship_outcomes, "students", "applications")
+skill_placement_rate = _query(placement.skill_placement_rate, "students", "applications")
+package_ranks = _query(placement.package_ranks, "students", "applications")
+furthest_stage = _query(placement.furthest_stage, "applications")
+package_distribution = _query(placement.package_distribution, "applications")
+first_vs_latest = _query(placement.first_vs_latest, "applications")
+company_repeat_visits = _query(placement.company_repeat_visits, "companies")
+skill_match = _query(placement.skill_match, "students", "companies", "applications")
+batch_outcomes = _query(placement.batch_outcomes, "students", "applications")
+placement_kpi_summary = _query(placement.placement_kpi_summary, "students", "applications", "companies")
+time_to_offer = _query(placement.time_to_offer, "applications", "companies")
+offer_declines = _query(placement.offer_declines, "students", "applications")
+branch_band_matrix = _query(placement.branch_band_matrix, "students", "applications")
+college_year_outcomes = _query(placement.college_year_outcomes, "students", "applications")
+top_students = _query(placement.top_students, "students", "applications")
+shortlist_efficiency = _query(placement.shortlist_efficiency, "companies", "applications")
+round_progression = _query(placement.round_progression, "interviews")
+sector_conversion = _query(placement.sector_conversion, "companies", "applications")
+skill_gap = _query(placement.skill_gap, "students", "applications")
+top_skills = _query(placement.top_skills, "students")
+placement_likelihood = _query(placement.placement_likelihood, "students")
+branch_package_summary = _query(placement.branch_package_summary, "students", "applications")
+best_paid_branch = _query(placement.best_paid_branch, "students", "applications")
+top_student_per_company = _query(placement.top_student_per_company, "applications", "companies", "students")
+cgpa_package_points = _query(placement.cgpa_package_points, "students", "applications")
+branch_parity = _query(placement.branch_parity, "students", "applications")
+company_return_rate = _query(placement.company_return_rate, "companies")
+placement_rate_by_band = _query(placement.placement_rate_by_band, "students", "applications")
+branch_status_matrix = _query(placement.branch_status_matrix, "students", "applications")
+placement_rate_by_state = _query(placement.placement_rate_by_state, "students", "applications")
 
 
 def student_feature_table(spark, base_dir):
@@ -345,36 +161,15 @@ def student_feature_table(spark, base_dir):
     return _written(features, _run_dir(spark, "student_features"))
 
 
-def cgpa_outlier_report(spark, base_dir):
-    return placement.cgpa_outlier_report(*_t(spark, base_dir, 'students'))
-
-
-def cgpa_histogram(spark, base_dir):
-    return placement.cgpa_histogram(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def composite_score_box_stats(spark, base_dir):
-    return placement.composite_score_box_stats(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def student_drillthrough(spark, base_dir):
-    return placement.student_drillthrough(*_t(spark, base_dir, 'students', 'applications', 'interviews', 'companies'))
-
-
-def status_funnel(spark, base_dir):
-    return placement.status_funnel(*_t(spark, base_dir, 'applications'))
-
-
-def placement_kpis(spark, base_dir):
-    return placement.placement_kpis(*_t(spark, base_dir, 'students', 'companies', 'applications'))
-
-
-def placement_measures(spark, base_dir):
-    return placement.placement_measures(*_t(spark, base_dir, 'students', 'applications'))
-
-
-def approx_package_quantiles(spark, base_dir):
-    return placement.approx_package_quantiles(*_t(spark, base_dir, 'applications', 'companies'))
+cgpa_outlier_report = _query(placement.cgpa_outlier_report, "students")
+cgpa_histogram = _query(placement.cgpa_histogram, "students", "applications")
+composite_score_box_stats = _query(placement.composite_score_box_stats, "students", "applications")
+student_drillthrough = _query(placement.student_drillthrough, "students", "applications", "interviews", "companies")
+status_funnel = _query(placement.status_funnel, "applications")
+placement_kpis = _query(placement.placement_kpis, "students", "companies", "applications")
+placement_measures = _query(placement.placement_measures, "students", "applications")
+placement_measure_cube = _query(cubes.placement_measure_cube, "students", "companies", "applications")
+approx_package_quantiles = _query(placement.approx_package_quantiles, "applications", "companies")
 
 
 # ------------------------------------------------------------------------------ brand
@@ -384,84 +179,27 @@ def posts_load_dedup(spark, base_dir):
     return _written(brand.posts_load_dedup(*_t(spark, base_dir, "posts")), _run_dir(spark, "current_posts"))
 
 
-def sentiment_distribution(spark, base_dir):
-    return brand.sentiment_distribution(*_t(spark, base_dir, "posts"))
-
-
-def monthly_sentiment(spark, base_dir):
-    return brand.monthly_sentiment(*_t(spark, base_dir, "posts"))
-
-
-def platform_sentiment(spark, base_dir):
-    return brand.platform_sentiment(*_t(spark, base_dir, "posts"))
-
-
-def viral_negative_posts(spark, base_dir):
-    return brand.viral_negative_posts(*_t(spark, base_dir, "posts"))
-
-
-def category_complaints(spark, base_dir):
-    return brand.category_complaints(*_t(spark, base_dir, "posts"))
-
-
-def category_negativity(spark, base_dir):
-    return brand.category_negativity(*_t(spark, base_dir, "posts"))
-
-
-def verified_influence(spark, base_dir):
-    return brand.verified_influence(*_t(spark, base_dir, "posts"))
-
-
-def sentiment_volatility(spark, base_dir):
-    return brand.sentiment_volatility(*_t(spark, base_dir, "brand_metrics"))
-
-
-def weekly_sentiment_change(spark, base_dir):
-    return brand.weekly_sentiment_change(*_t(spark, base_dir, "posts"))
-
-
-def brand_head_to_head(spark, base_dir):
-    return brand.brand_head_to_head(*_t(spark, base_dir, "posts"))
-
-
-def country_brand_rank(spark, base_dir):
-    return brand.country_brand_rank(*_t(spark, base_dir, "posts"))
-
-
-def sentiment_spikes(spark, base_dir):
-    return brand.sentiment_spikes(*_t(spark, base_dir, "posts"))
-
-
-def weighted_sentiment(spark, base_dir):
-    return brand.weighted_sentiment(*_t(spark, base_dir, "posts"))
-
-
-def share_of_voice(spark, base_dir):
-    return brand.share_of_voice(*_t(spark, base_dir, "posts"))
-
-
-def hourly_negativity(spark, base_dir):
-    return brand.hourly_negativity(*_t(spark, base_dir, "posts"))
-
-
-def crisis_index(spark, base_dir):
-    return brand.crisis_index(*_t(spark, base_dir, "posts"))
-
-
-def negative_word_counts(spark, base_dir):
-    return brand.negative_word_counts(*_t(spark, base_dir, "posts"))
-
-
-def engagement_sample(spark, base_dir):
-    return brand.engagement_sample(*_t(spark, base_dir, "posts"))
-
-
-def brand_measures(spark, base_dir):
-    return brand.brand_measures(*_t(spark, base_dir, "posts"))
-
-
-def brand_kpi_status(spark, base_dir):
-    return brand.brand_kpi_status(*_t(spark, base_dir, "posts"))
+sentiment_distribution = _query(brand.sentiment_distribution, "posts")
+monthly_sentiment = _query(brand.monthly_sentiment, "posts")
+platform_sentiment = _query(brand.platform_sentiment, "posts")
+viral_negative_posts = _query(brand.viral_negative_posts, "posts")
+category_complaints = _query(brand.category_complaints, "posts")
+category_negativity = _query(brand.category_negativity, "posts")
+verified_influence = _query(brand.verified_influence, "posts")
+sentiment_volatility = _query(brand.sentiment_volatility, "brand_metrics")
+weekly_sentiment_change = _query(brand.weekly_sentiment_change, "posts")
+brand_head_to_head = _query(brand.brand_head_to_head, "posts")
+country_brand_rank = _query(brand.country_brand_rank, "posts")
+sentiment_spikes = _query(brand.sentiment_spikes, "posts")
+weighted_sentiment = _query(brand.weighted_sentiment, "posts")
+share_of_voice = _query(brand.share_of_voice, "posts")
+hourly_negativity = _query(brand.hourly_negativity, "posts")
+crisis_index = _query(brand.crisis_index, "posts")
+negative_word_counts = _query(brand.negative_word_counts, "posts")
+engagement_sample = _query(brand.engagement_sample, "posts")
+brand_measures = _query(brand.brand_measures, "posts")
+brand_measure_cube = _query(cubes.brand_measure_cube, "posts")
+brand_kpi_status = _query(brand.brand_kpi_status, "posts")
 
 
 def post_text_cleaning(spark, base_dir):
@@ -472,16 +210,9 @@ def post_text_cleaning(spark, base_dir):
     return cleaned.select("post_id", "clean_text", "word_count_clean")
 
 
-def post_sentiment_scoring(spark, base_dir):
-    return brand.post_sentiment_scoring(*_t(spark, base_dir, "posts"))
-
-
-def stored_score_accuracy(spark, base_dir):
-    return brand.stored_score_accuracy(*_t(spark, base_dir, "posts"))
-
-
-def sarcasm_review_queue(spark, base_dir):
-    return brand.sarcasm_review_queue(*_t(spark, base_dir, "posts"))
+post_sentiment_scoring = _query(brand.post_sentiment_scoring, "posts")
+stored_score_accuracy = _query(brand.stored_score_accuracy, "posts")
+sarcasm_review_queue = _query(brand.sarcasm_review_queue, "posts")
 
 
 # ------------------------------------------------------------------------------ loading and profiling
@@ -524,8 +255,7 @@ def candidate_feed_validation(spark, base_dir):
     return outcomes
 
 
-def _scored(spark, base_dir):
-    return ranking.scored(*_t(spark, base_dir, "candidate_feed"))
+_scored = _query(ranking.scored, "candidate_feed")
 
 
 def candidate_title_relevance(spark, base_dir):
@@ -649,12 +379,8 @@ def placement_risk_scores(spark, base_dir):
     return ml.placement_risk_scores(students, applications, ml.placement_models(students, applications))
 
 
-def rfm_kmeans_segments(spark, base_dir):
-    return ml.rfm_kmeans_segments(_clean(spark, base_dir))
-
-
-def complaint_topics(spark, base_dir):
-    return ml.complaint_topics(*_t(spark, base_dir, "posts"))
+rfm_kmeans_segments = _on_clean_sales(ml.rfm_kmeans_segments)
+complaint_topics = _query(ml.complaint_topics, "posts")
 
 
 def revenue_forecast(spark, base_dir):

@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from tessera import jobs
+from tessera.plans import cubes
 from tessera.plans.reference_sql import QUERIES
 from tessera.sources.tables import SCHEMAS
 
@@ -56,3 +57,28 @@ def test_matches_reference_sql(spark, sf001, name):
         match = next((e for e in candidates if all(_close(x, y) for x, y in zip(r, e))), None)
         assert match is not None, f"{r} not in {candidates}"
         candidates.remove(match)
+
+
+CUBES = {"brand_measure_cube": (cubes.BRAND_CUBE_SQL, 6), "retail_measure_cube": (cubes.RETAIL_CUBE_SQL, 6),
+         "placement_measure_cube": (cubes.PLACEMENT_CUBE_SQL, 5)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CUBES))
+def test_cubes_match_counts_from_all_rows(spark, data_root, name, folder):
+    sql, keys = CUBES[name]
+    df = getattr(jobs, name)(spark, f"{data_root}/{folder}")
+    cols, expected = _duck(f"{data_root}/{folder}", sql)
+    assert df.columns == cols
+    got = {tuple(r)[:keys]: tuple(r)[keys:] for r in df.collect()}
+    want = {r[:keys]: r[keys:] for r in expected}
+    assert len(got) == len(expected) and got.keys() == want.keys()
+    for key, row in want.items():
+        assert all(a == b or math.isclose(_norm(a), _norm(b), rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(got[key], row)), (key, got[key], row)
+
+
+def test_each_slicer_set_adds_up_to_the_total(spark, sf001):
+    for name, column in (("brand_measure_cube", "posts"), ("retail_measure_cube", "transactions"), ("placement_measure_cube", "applications")):
+        sums = {r[0]: r[1] for r in getattr(jobs, name)(spark, sf001).groupBy("slicers").sum(column).collect()}
+        assert len(sums) == (16 if name.startswith("placement") else 32)
+        assert len(set(sums.values())) == 1
