@@ -21,7 +21,8 @@ from tessera.plans import brand, cubes, forecast, loading, ml, placement, rankin
 from tessera.plans.explanations import explain
 from tessera.session import shared_dir
 from tessera.sources.tables import SCHEMAS, read_table
-from tessera.streaming import candidates, crisis
+from tessera.streaming import candidates, crisis, sales
+from tessera.streaming.sinks import land
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -342,6 +343,27 @@ def stream_crisis_alerts(spark, base_dir):
     return crisis.run_crisis_alerts(spark, _table_files(base_dir, "posts"), checkpoint, output)
 
 
+def stream_crisis_alerts_restart(spark, base_dir, stop_at="2023-07-01 00:00:00", files=4):
+    """Keep the alerts over posts landed up to ``stop_at``, stop, and go on with the rest:
+    the whole alert table at the stop and at the end."""
+    posts, root = *_t(spark, base_dir, "posts"), _run_dir(spark, "crisis_alerts_restart")
+    stop = F.lit(stop_at).cast("timestamp_ntz")
+    tables = []
+    for phase, arrived in (("stopped", F.col("collected_at") < stop), ("final", F.col("collected_at") >= stop)):
+        land(posts.where(arrived), f"{root}/landing", "collected_at", files)
+        alerts = crisis.run_crisis_alerts(spark, f"{root}/landing", f"{root}/checkpoint", f"{root}/alerts")
+        tables.append(_written(alerts.select(F.lit(phase).alias("phase"), "*"), f"{root}/{phase}"))
+    return tables[0].union(tables[1])
+
+
+def stream_sales_refresh(spark, base_dir, loads=4):
+    """Refresh the monthly sales summary with purchases that land in several loads."""
+    purchases, products = _t(spark, base_dir, "purchases", "products")
+    root = _run_dir(spark, "sales_refresh")
+    land(purchases, f"{root}/landing", "order_date", loads)
+    return sales.refresh_sales(spark, f"{root}/landing", products, f"{root}/checkpoint", f"{root}/summary")
+
+
 def candidate_registry_stream(spark, base_dir):
     checkpoint, output = _stream_dirs(spark, "candidate_registry")
     return candidates.run_registry(spark, _table_files(base_dir, "candidate_feed"), checkpoint, output)

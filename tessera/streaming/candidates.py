@@ -1,11 +1,10 @@
 """Streaming candidate jobs: a registry of first-seen candidate ids and a live top-k.
 
-Feed lines arrive in line order. The registry is a streaming aggregate per candidate id
-(first line number and repeat count) whose state lives in the checkpoint. The live
-leaderboard keeps its own state as batch-versioned tables: every batch scores only ids it
-has not seen before, merges them with the previous top k and writes both the new ids and
-the new top k under its batch id, so a replayed batch rewrites the same partitions and a
-restart continues from the last committed batch.
+Feed lines arrive in line order. Both jobs keep one small state row per candidate id: the
+registry its first line number and repeat count, the leaderboard its first line number and
+score. A batch therefore costs what its own lines cost, however long the history. The
+leaderboard is written under each batch's number, so a replayed batch rewrites the same
+partition and a restart continues from the last committed one.
 """
 
 from __future__ import annotations
@@ -15,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tessera.plans import ranking
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.sinks import batches_before, latest_per_key, write_batch
+from tessera.streaming.sinks import last_batch_before, latest_per_key, run_available, write_batch
+
+REGISTRY = "candidate_id string, first_line_no bigint, repeats bigint"
+BOARD = "candidate_id string, line_no bigint, score double"
 
 
 def _feed_stream(spark: SparkSession, source: str, files: str, files_per_batch: int) -> DataFrame:
@@ -34,53 +36,35 @@ def registry_updates(feed_stream: DataFrame) -> DataFrame:
 def run_registry(spark: SparkSession, source: str, checkpoint: str, output: str,
                  files: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Stream the feed files now under ``source`` into the registry at ``output``."""
-    query = (registry_updates(_feed_stream(spark, source, files, files_per_batch)).writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, batch_id: write_batch(df, output, batch_id))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return latest_per_key(spark, output, ["candidate_id"])
-
-
-def _merge_batch(batch: DataFrame, batch_id: int, state: str, k: int) -> None:
-    spark = batch.sparkSession
-    # The batch is read several times below; keep it cached for the duration of the batch.
-    batch = batch.persist()
-    seen_path, top_path = f"{state}/seen", f"{state}/top"
-    firsts = ranking.first_lines(batch)
-    seen = batches_before(spark, seen_path, batch_id)
-    new = firsts if seen is None else firsts.join(seen.select("candidate_id"), "candidate_id", "left_anti")
-    scored = ranking.scored(new.select("line_no", "line")) \
-        .select("candidate_id", "line_no", F.round("final_score", 8).alias("score8"))
-    scored = scored.join(new.select("candidate_id", "line"), "candidate_id")
-    prev = batches_before(spark, top_path, batch_id)
-    if prev is not None:
-        last = prev.agg(F.max("batch_id").alias("b"))
-        prev = prev.join(last, prev["batch_id"] == last["b"], "left_semi").drop("batch_id")
-        pool = scored.unionByName(prev)
-    else:
-        pool = scored
-    num = ranking.id_number(F.col("candidate_id"))
-    top = pool.orderBy(F.col("score8").desc(), num.asc(), F.col("candidate_id").asc()).limit(k)
-    write_batch(new.select("candidate_id", "line_no"), seen_path, batch_id)
-    write_batch(top, top_path, batch_id)
-    batch.unpersist()
-
-
-def run_leaderboard(spark: SparkSession, source: str, checkpoint: str, state: str, k: int = 100,
+    run_available(registry_updates(_feed_stream(spark, source, files, files_per_batch)), checkpoint,
+                  lambda df, batch_id: write_batch(df, output, batch_id))
+    return latest_per_key(spark, output, ["candidate_id"], REGISTRY)
+
+
+def first_scores(feed_stream: DataFrame) -> DataFrame:
+    """Streaming (candidate_id, line_no, score) of the first valid line of every candidate.
+    Lines are scored as they arrive, so the state holds two numbers a candidate and no text."""
+    scored = ranking.score_lines(ranking.valid_lines(feed_stream))
+    line = F.struct("line_no", F.round("final_score", 8).alias("score"))
+    return scored.groupBy("candidate_id").agg(F.min(line).alias("first")).select("candidate_id", "first.*")
+
+
+def _merge_batch(changed: DataFrame, batch_id: int, output: str, k: int) -> None:
+    """Write the top k of the previous board and the candidates that this batch touched."""
+    before = last_batch_before(changed.sparkSession, output, batch_id, BOARD)
+    pool = before.unionByName(changed).dropDuplicates(["candidate_id"])
+    top = pool.orderBy(F.col("score").desc(), ranking.id_number(F.col("candidate_id")), "candidate_id").limit(k)
+    write_batch(top, output, batch_id)
+
+
+def run_leaderboard(spark: SparkSession, source: str, checkpoint: str, output: str, k: int = 100,
                     files: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Keep the top k current over the feed files now under ``source``; return the ranked,
-    explained leaderboard of the latest committed batch."""
-    query = (_feed_stream(spark, source, files, files_per_batch).writeStream
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, batch_id: _merge_batch(df, batch_id, state, k))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return current_leaderboard(spark, state, k)
-
-
-def current_leaderboard(spark: SparkSession, state: str, k: int = 100) -> DataFrame:
-    top = spark.read.parquet(f"{state}/top")
-    last = top.agg(F.max("batch_id").alias("b"))
-    lines = top.join(last, top["batch_id"] == last["b"], "left_semi").select("line_no", "line")
-    return ranking.ranked_leaderboard(lines, k)
+    explained leaderboard."""
+    run_available(first_scores(_feed_stream(spark, source, files, files_per_batch)), checkpoint,
+                  lambda df, batch_id: _merge_batch(df, batch_id, output, k))
+    top = last_batch_before(spark, output, 1 << 62, BOARD)
+    # Only the k winners' lines are fetched; files are in line order, so most are skipped.
+    numbers = [row["line_no"] for row in top.select("line_no").collect()]
+    feed = spark.read.schema(SCHEMAS["candidate_feed"]).option("pathGlobFilter", files).parquet(source)
+    return ranking.ranked_leaderboard(feed.where(F.col("line_no").isin(numbers)), k)

@@ -1,4 +1,7 @@
-"""Idempotent micro-batch sinks.
+"""Running streams over landing folders, and idempotent micro-batch sinks.
+
+Streams keep their state in RocksDB: on the executors' disks, with changes saved to the
+checkpoint, so it may be far larger than memory and survives a lost executor.
 
 A micro-batch may be replayed after a failure. Each batch writes its rows into its own
 ``batch_id=N`` partition with dynamic partition overwrite, so a replay rewrites exactly
@@ -7,28 +10,56 @@ that partition and never doubles anything; readers take the latest version of ea
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def land(rows: DataFrame, folder: str, order: str, files: int) -> None:
+    """Add ``rows`` to the landing folder as about ``files`` files, each a range of ``order``."""
+    rows.repartitionByRange(files, order).sortWithinPartitions(order).write.mode("append").parquet(folder)
+
+
+def run_available(updates: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Process what the source of the streaming ``updates`` now holds, handing each batch and
+    its number to ``write``, and stop. The same checkpoint goes on where the last run stopped."""
+    spark = updates.sparkSession
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, ROCKS_DB)
+    try:
+        query = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                 .foreachBatch(write).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
+    query.awaitTermination()
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as partition ``batch_id`` (replacing a replayed one)."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """Current table from an update log: for each key, its row from the latest batch."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    log = reader.parquet(path)
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """Current table from an update log with this schema: for each key, its row from the latest batch."""
+    log = _log(spark, path, schema)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
 
-def batches_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches earlier than ``batch_id`` (partition-pruned), or None."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        return None
-    return log.where(F.col("batch_id") < batch_id)
+def _log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+
+
+def last_batch_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows of the latest batch earlier than ``batch_id`` (none, before the first)."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    log = _log(spark, path, schema).where(F.col("batch_id") < batch_id)
+    last = log.agg(F.max("batch_id").alias("b"))
+    return log.join(F.broadcast(last), log["batch_id"] == last["b"], "left_semi").drop("batch_id")

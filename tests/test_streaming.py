@@ -1,13 +1,16 @@
 """Streams over files that land in two steps, with a restart in between, must equal the
 batch answer over all rows."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tessera import jobs
 from tessera.plans import ranking
 from tessera.sources.tables import read_table
-from tessera.streaming import candidates, crisis
+from tessera.streaming import candidates, crisis, sales
+from tessera.streaming.sinks import land
 
 
 def _land(src: str, order: str, folder, parts: int) -> list[str]:
@@ -68,3 +71,63 @@ def test_a_table_of_part_files_streams_like_one_file(spark, sf001, tmp_path):
         spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
     for job in (jobs.stream_crisis_alerts, jobs.candidate_registry_stream):
         assert job(spark, str(tmp_path)).count() == job(spark, sf001).count() > 0
+
+
+def test_live_leaderboard_after_a_restart_is_the_batch_leaderboard(spark, sf001, tmp_path):
+    feed = read_table(spark, sf001, "candidate_feed")
+    middle = feed.count() // 2
+    source, ck, out = (str(tmp_path / name) for name in ("landing", "ck", "out"))
+    land(feed.where(F.col("line_no") < middle), source, "line_no", 2)
+    candidates.run_leaderboard(spark, source, ck, out)
+    land(feed.where(F.col("line_no") >= middle), source, "line_no", 2)
+    got = candidates.run_leaderboard(spark, source, ck, out)
+    assert got.collect() == ranking.ranked_leaderboard(feed).collect()
+    # The state keeps what it needs of every candidate; a batch writes no more than the board.
+    assert spark.read.parquet(out).groupBy("batch_id").count().agg(F.max("count")).first()[0] <= 100
+
+
+def _sales_summary(purchases, products):
+    rows = {r["transaction_id"]: r for r in purchases.collect()}
+    category = {r["product_id"]: r["category"] for r in products.collect()}
+    found = {}
+    for r in rows.values():
+        group = found.setdefault((r["order_date"].replace(day=1), category.get(r["product_id"])), [0, 0, 0])
+        group[0] += 1
+        group[1] += r["return_flag"] == 1
+        group[2] += r["net_amount"] if r["return_flag"] == 0 else 0
+    return {(*key, *group) for key, group in found.items()}
+
+
+def test_sales_summary_counts_repeated_loads_once(spark, sf001, tmp_path):
+    purchases, products = read_table(spark, sf001, "purchases"), read_table(spark, sf001, "products")
+    want = _sales_summary(purchases, products)
+    source, ck, out = (str(tmp_path / name) for name in ("landing", "ck", "out"))
+    part = F.pmod(F.hash("transaction_id"), F.lit(4))
+    # Loads in no order of time; the later ones repeat rows of the earlier ones and of themselves.
+    land(purchases.where(part <= 1), source, "customer_id", 2)
+    sales.refresh_sales(spark, source, products, ck, out)
+    land(purchases.where(part >= 1).union(purchases.where(part == 3)), source, "transaction_id", 1)
+    land(purchases.where(part == 0), source, "net_amount", 1)
+    got = sales.refresh_sales(spark, source, products, ck, out)
+    assert {tuple(r) for r in got.collect()} == want
+    again = sales.refresh_sales(spark, source, products, ck, out)
+    assert {tuple(r) for r in again.collect()} == want
+
+
+def test_crisis_alerts_at_the_stop_and_at_the_end(spark, sf001):
+    posts = [r.asDict() for r in read_table(spark, sf001, "posts").select("post_id", "brand", "true_sentiment", "post_date", "collected_at").collect()]
+
+    def alerts(phase, rows):
+        first, hours = {}, {}
+        for r in sorted(rows, key=lambda r: r["collected_at"]):
+            first.setdefault(r["post_id"], r)
+        for r in first.values():
+            hour = hours.setdefault((r["brand"], r["post_date"].replace(minute=0, second=0, microsecond=0)), [0, 0])
+            hour[0] += 1
+            hour[1] += r["true_sentiment"] == "Negative"
+        return {(phase, *key, n, bad, bad / n, bad / n > 0.4) for key, (n, bad) in hours.items()}
+    stop = datetime(2023, 7, 1)
+    want = alerts("stopped", [r for r in posts if r["collected_at"] < stop]) | alerts("final", posts)
+    assert {tuple(r) for r in jobs.stream_crisis_alerts_restart(spark, sf001).collect()} == want
+    before_all = jobs.stream_crisis_alerts_restart(spark, sf001, stop_at="2000-01-01 00:00:00", files=2)
+    assert {tuple(r) for r in before_all.collect()} == alerts("final", posts)
