@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tessera.operators.ordering import checkpointed
 from tessera.operators.quality import null_profile as profile_tables
-from tessera.plans import brand, cubes, forecast, loading, ml, placement, ranking, retail, runs
+from tessera.plans import affinity, brand, cubes, forecast, loading, ml, placement, ranking, retail, runs
 from tessera.plans.explanations import explain
 from tessera.session import shared_dir
-from tessera.sources.tables import SCHEMAS, read_table
+from tessera.sources.tables import SCHEMAS, read_csv, read_table, write_csv
 from tessera.streaming import candidates, crisis, sales
 from tessera.streaming.sinks import land
 
@@ -100,8 +100,10 @@ def rfm_segment_summary(spark, base_dir):
 
 rfm_ntile_segments = _query(retail.rfm_ntile_segments, "purchases")
 cohort_retention = _on_clean_sales(retail.cohort_retention)
+cohort_lifetime_value = _on_clean_sales(retail.cohort_lifetime_value)
 revenue_breakdown = _on_clean_sales(retail.revenue_breakdown)
 monthly_revenue_series = _on_clean_sales(retail.monthly_revenue_series)
+product_companions = _query(affinity.product_companions, "purchases")
 retail_measures = _query(retail.retail_measures, "purchases", "products")
 retail_measure_cube = _query(cubes.retail_measure_cube, "purchases", "products")
 retail_period_measures = _query(retail.retail_period_measures, "purchases")
@@ -109,6 +111,14 @@ approx_sales_trim_bounds = _query(retail.approx_sales_trim_bounds, "purchases")
 approx_monthly_active_customers = _query(retail.approx_monthly_active_customers, "purchases")
 
 
+def retail_csv_import(spark, base_dir):
+    """Export the retail tables as CSV files and join purchases to names from those files alone."""
+    names, folder = ["purchases", "products", "customers"], _run_dir(spark, "retail_csv")
+    for name, table in zip(names, _t(spark, base_dir, *names)):
+        write_csv(table, f"{folder}/{name}")
+    return retail.named_purchases(*[read_csv(spark, f"{folder}/{name}", name) for name in names])
+
+
 # ------------------------------------------------------------------------------ placement
 
 placement_by_branch = _query(placement.placement_by_branch, "students", "applications")
@@ -131,6 +141,7 @@ furthest_stage = _query(placement.furthest_stage, "applications")
 package_distribution = _query(placement.package_distribution, "applications")
 first_vs_latest = _query(placement.first_vs_latest, "applications")
 company_repeat_visits = _query(placement.company_repeat_visits, "companies")
+company_recommendations = _query(affinity.company_recommendations, "students", "companies", "applications")
 skill_match = _query(placement.skill_match, "students", "companies", "applications")
 batch_outcomes = _query(placement.batch_outcomes, "students", "applications")
 placement_kpi_summary = _query(placement.placement_kpi_summary, "students", "applications", "companies")
@@ -212,6 +223,7 @@ def post_text_cleaning(spark, base_dir):
 
 
 post_sentiment_scoring = _query(brand.post_sentiment_scoring, "posts")
+scored_brand_summary = _query(brand.scored_brand_summary, "posts")
 stored_score_accuracy = _query(brand.stored_score_accuracy, "posts")
 sarcasm_review_queue = _query(brand.sarcasm_review_queue, "posts")
 

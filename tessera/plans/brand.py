@@ -379,6 +379,16 @@ def post_sentiment_scoring(posts: DataFrame) -> DataFrame:
     return out.withColumn("ensemble_sentiment", tx.ensemble_label(F.col("vader_sentiment"), F.col("tb_sentiment")))
 
 
+def scored_brand_summary(posts: DataFrame) -> DataFrame:
+    """Per brand: posts, positive and negative share of the hand labels, and the mean valence
+    computed from the raw texts (stored scores play no part)."""
+    p = tx.add_valence_scores(current_posts(posts, "brand", "text", "true_sentiment"), "text", "v")
+    share = {name: (count_when(_is(label)) * 100.0 / F.count(F.lit(1))).alias(name) for name, label in
+             (("positive_pct", "Positive"), ("negative_pct", "Negative"))}
+    return p.groupBy("brand").agg(F.count(F.lit(1)).alias("posts"), *share.values(),
+                                  F.avg(F.coalesce("v.compound", F.lit(0.0))).alias("avg_valence"))
+
+
 def label_accuracy(scored: DataFrame, methods: dict[str, str], truth: str = "true_sentiment") -> DataFrame:
     """Share of rows whose predicted label equals the truth label, per method (a NULL on
     either side is a miss)."""

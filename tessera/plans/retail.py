@@ -397,6 +397,34 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
                         (F.col("active") * 100.0 / size).alias("retention_pct"))
 
 
+def cohort_lifetime_value(clean: DataFrame) -> DataFrame:
+    """Revenue per customer that each monthly cohort has brought in, month by month since its
+    first purchase, up to the latest month with sales; months without any are filled in.
+
+    Sales are summed per customer and month first. The windows after that run over months.
+    """
+    spent = clean.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("net_amount").alias("revenue"))
+    spent = spent.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = checkpointed(spent.groupBy("cohort_month", "month").agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("customers")))
+    cohorts = cells.where("month = cohort_month").select("cohort_month", F.col("customers").alias("cohort_size"))
+    months = F.explode(F.sequence("cohort_month", "latest", F.expr("interval 1 month"))).alias("month")
+    grid = cohorts.crossJoin(F.broadcast(cells.agg(F.max("month").alias("latest")))).select("cohort_month", "cohort_size", months)
+    filled = grid.join(cells.drop("customers"), ["cohort_month", "month"], "left").withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(MONEY))
+    so_far = F.sum("revenue").over(Window.partitionBy("cohort_month").orderBy("month")).cast(MONEY)
+    index = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return filled.select("cohort_month", index.cast("int").alias("cohort_index"), "cohort_size", "revenue", so_far.alias("cumulative_revenue")).withColumn(
+        "lifetime_value", F.col("cumulative_revenue").cast("double") / F.col("cohort_size"))
+
+
+def named_purchases(purchases: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every purchase with the names of its product and customer, null where unknown."""
+    rows = purchases_once(purchases, "customer_id", "product_id", "order_date", "quantity", "net_amount", "channel")
+    return (rows.join(products.select("product_id", "product_name", "supplier").distinct(), "product_id", "left")
+            .join(customers.select("customer_id", "customer_name", "email").distinct(), "customer_id", "left")
+            .select("transaction_id", "customer_id", "product_id", "order_date", "quantity", "net_amount", "channel",
+                    "product_name", "supplier", "customer_name", "email"))
+
+
 # ---------------------------------------------------------------------------- RFM
 
 RFM_RULES_SCORES = [

@@ -127,22 +127,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+# One text format for writing and reading: every text survives, be it empty, quoted, padded
+# or spread over lines. Null is an unquoted empty field; the reader's own marker for it holds
+# characters that no sensible text has, so that texts such as 'NA' or 'null' stay texts.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": '""',
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv(spark: SparkSession, path: str, name: str | None = None,
              date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """Header CSV with quoted commas and doubled quotes; typed by the declared schema when
-    ``name`` is given, otherwise by inference."""
-    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("multiLine", True).option("dateFormat", date_format))
+    """Header CSV as ``write_csv`` makes it; typed by the declared schema when ``name`` is
+    given, otherwise by inference. Line breaks in texts keep a file from being split, so
+    large tables should come as many files."""
+    reader = spark.read.options(**CSV_FORMAT | {"emptyValue": "", "nullValue": "\0null\0"}, multiLine=True, dateFormat=date_format)
     if name:
         return reader.schema(SCHEMAS[name]).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Header CSV export with quoting that round-trips through ``read_csv``."""
+    """Header CSV export that ``read_csv`` reads back value for value."""
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-     .csv(path))
+    out.write.mode("overwrite").options(**CSV_FORMAT, nullValue="").csv(path)
 
 
 def conform_table(df: DataFrame, name: str) -> DataFrame:

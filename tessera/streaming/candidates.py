@@ -41,19 +41,11 @@ def run_registry(spark: SparkSession, source: str, checkpoint: str, output: str,
     return latest_per_key(spark, output, ["candidate_id"], REGISTRY)
 
 
-def first_scores(feed_stream: DataFrame) -> DataFrame:
-    """Streaming (candidate_id, line_no, score) of the first valid line of every candidate.
-    Lines are scored as they arrive, so the state holds two numbers a candidate and no text."""
-    scored = ranking.score_lines(ranking.valid_lines(feed_stream))
-    line = F.struct("line_no", F.round("final_score", 8).alias("score"))
-    return scored.groupBy("candidate_id").agg(F.min(line).alias("first")).select("candidate_id", "first.*")
-
-
 def _merge_batch(changed: DataFrame, batch_id: int, output: str, k: int) -> None:
     """Write the top k of the previous board and the candidates that this batch touched."""
     before = last_batch_before(changed.sparkSession, output, batch_id, BOARD)
-    pool = before.unionByName(changed).dropDuplicates(["candidate_id"])
-    top = pool.orderBy(F.col("score").desc(), ranking.id_number(F.col("candidate_id")), "candidate_id").limit(k)
+    pool = before.unionByName(changed.where("valid > 0").select("candidate_id", "first.*")).dropDuplicates(["candidate_id"])
+    top = pool.orderBy(*ranking.best_first("score")).limit(k)
     write_batch(top, output, batch_id)
 
 
@@ -61,10 +53,8 @@ def run_leaderboard(spark: SparkSession, source: str, checkpoint: str, output: s
                     files: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Keep the top k current over the feed files now under ``source``; return the ranked,
     explained leaderboard."""
-    run_available(first_scores(_feed_stream(spark, source, files, files_per_batch)), checkpoint,
+    run_available(ranking.first_scores(_feed_stream(spark, source, files, files_per_batch)), checkpoint,
                   lambda df, batch_id: _merge_batch(df, batch_id, output, k))
     top = last_batch_before(spark, output, 1 << 62, BOARD)
-    # Only the k winners' lines are fetched; files are in line order, so most are skipped.
-    numbers = [row["line_no"] for row in top.select("line_no").collect()]
     feed = spark.read.schema(SCHEMAS["candidate_feed"]).option("pathGlobFilter", files).parquet(source)
-    return ranking.ranked_leaderboard(feed.where(F.col("line_no").isin(numbers)), k)
+    return ranking.explained_leaderboard(feed, top, k)

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pandas as pd
 
 from tessera import jobs
+from tessera.plans import brand
 
 
 def _tables(folder):
@@ -64,3 +65,28 @@ def test_first_vs_latest_matches_sorting(spark, sf001):
             want[sid] = "Improved" if improved else "Same/Declined"
     got = {r.student_id: r.package_trend for r in jobs.first_vs_latest(spark, sf001).collect()}
     assert got == want
+
+
+def test_cohort_lifetime_value_adds_up(spark, sf001):
+    sales = jobs.clean_sales(spark, sf001).select("customer_id", "order_date", "net_amount").toPandas()
+    sales["month"] = [d.year * 12 + d.month for d in sales["order_date"]]
+    sales["cohort"] = sales.groupby("customer_id")["month"].transform("min")
+    latest, want = sales["month"].max(), []
+    for cohort, rows in sales.groupby("cohort"):
+        size, total = rows["customer_id"].nunique(), Decimal(0)
+        for index in range(latest - cohort + 1):
+            revenue = sum(rows[rows["month"] == cohort + index]["net_amount"], Decimal(0))
+            total += revenue
+            want.append((cohort, index, size, revenue, total, float(total) / size))
+    got = [(r[0].year * 12 + r[0].month, *r[1:]) for r in jobs.cohort_lifetime_value(spark, sf001).collect()]
+    assert sorted(got) == want
+
+
+def test_brand_summary_reads_the_texts(spark):
+    # Made-up posts: the stored scores contradict the texts.
+    texts = [("A", "I love it, great phone", -0.9, "Positive")] * 3 + [("B", "I hate it, terrible phone", 0.9, "Negative")] * 2 + [("B", "phone", 0.9, None)]
+    posts = spark.createDataFrame([(f"p{i}", b, t, s, label, i) for i, (b, t, s, label) in enumerate(texts)],
+                                  "post_id string, brand string, text string, vader_score double, true_sentiment string, collected_at int")
+    got = {r["brand"]: r for r in brand.scored_brand_summary(posts).collect()}
+    assert tuple(got["A"])[1:4] == (3, 100.0, 0.0) and got["A"]["avg_valence"] > 0.3
+    assert got["B"]["posts"] == 3 and got["B"]["negative_pct"] == 200 / 3 and -1 <= got["B"]["avg_valence"] < -0.2
