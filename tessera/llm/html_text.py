@@ -4,7 +4,9 @@ A page is cut into blocks of running text. What speaks for and against each bloc
 elements around it, the words in their class and id, its links and length) becomes its
 capacity to the two terminals; blocks that follow each other or share a parent are joined
 by smoothness edges. The minimum cut is the labelling with the least total cost, so a short
-or odd paragraph follows its neighbours unless its own evidence is stronger.
+or odd paragraph follows its neighbours unless its own evidence is stronger. What a page
+calls its elements is weak evidence, which neighbours can outvote; where it would condemn
+the whole page, it is left out.
 """
 
 from __future__ import annotations
@@ -19,9 +21,12 @@ from pyspark.sql import DataFrame
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
                    "meter output picture progress q rp rt ruby s samp small source span strike strong sub sup "
-                   "time tt u var wbr".split())
+                   "time tt u var wbr object "
+                   "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot msub msup msubsup munder mover "
+                   "munderover mtable mtr mtd mstyle mpadded mphantom menclose mfenced".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style template noscript title textarea select svg math iframe object canvas audio video".split())
+RAW = frozenset("script style template noscript title textarea select svg annotation "
+                "annotation-xml iframe canvas audio video".split())
 CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr td th", "td": "td th", "th": "td th"}
 
 # Costs in hundredths of a log-odds unit: above zero speaks for boilerplate.
@@ -36,7 +41,9 @@ BOILERPLATE_WORDS = frozenset(
     "recommended related replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe "
     "tags toolbar tracking widget widgets".split())
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-NEXT_IN_PARENT, NEXT_ELSEWHERE, SAME_PARENT = 100, 30, 60
+# Class names that begin so tell the topic of a post or the layout around it, not what it is.
+DESCRIPTIVE = frozenset("category tag topic type format status has with without no is not".split())
+NEXT_IN_PARENT, NEXT_ELSEWHERE, SAME_PARENT = 150, 30, 60
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
                   r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>", re.S)
@@ -44,34 +51,44 @@ _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*
 _WORD = re.compile(r"[a-z]+")
 
 
-def _evidence(tag: str, attributes: str, inside: int) -> int:
-    """Cost that an element adds for all text within it, given what surrounds it."""
+def _named(value: str) -> int:
+    """What class names or an id say: LIKELY for boilerplate, the opposite for content, or 0."""
+    bad, good = set(), set()
+    for name in value.split():
+        words = _WORD.findall(name)
+        if words and words[0] not in DESCRIPTIVE:
+            bad.update(BOILERPLATE_WORDS.intersection(words))
+            good.update(CONTENT_WORDS.intersection(words))
+    if good and bad <= {"sidebar", "header", "footer", "nav"}:
+        return -LIKELY if not bad else 0
+    return LIKELY if bad else 0
+
+
+def _evidence(tag: str, attributes: str, around: int, names: bool) -> int:
+    """Cost of all text within an element, given that of what surrounds it. Content inside
+    boilerplate stays boilerplate, as in an advert's or a comment's body."""
     cost = 0
-    if tag in BOILERPLATE_TAGS or (tag == "header" and inside >= 0):
+    if tag in BOILERPLATE_TAGS or (tag == "header" and around >= 0):
         cost = SURE
     elif tag in CONTENT_TAGS:
         cost = -LIKELY
     if attributes and tag not in ("html", "body"):
-        words: set[str] = set()
         for name, *values in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values).lower()
             if name in ("class", "id"):
-                words.update(_WORD.findall(value))
+                said = _named(value) if names else 0
+                cost = max(cost, said) if said > 0 else min(cost, said) if cost <= 0 else cost
             elif name == "role":
                 cost = SURE if value in BOILERPLATE_ROLES else -LIKELY if value in CONTENT_TAGS else cost
             elif name == "hidden" or (name == "aria-hidden" and value == "true") or "display:none" in value.replace(" ", ""):
                 cost = SURE
-        bad, good = words & BOILERPLATE_WORDS, words & CONTENT_WORDS
-        if bad and not (good and tag in ("div", "section", "main", "article") and bad <= {"sidebar", "header", "footer", "nav"}):
-            cost = SURE
-        elif good and not bad:
-            cost = min(cost, -LIKELY) if cost < SURE else cost
-    return cost
+    return max(around, cost) if around > 0 or cost > 0 else min(around, cost)
 
 
-def text_blocks(html: str) -> list[tuple[str, int, int]]:
+def text_blocks(html: str, names: bool = True) -> list[tuple[str, int, int]]:
     """(text, cost, parent) of each block in page order; white space within one is a single
-    space. ``parent`` numbers the enclosing element."""
+    space. ``parent`` numbers the enclosing element. Without ``names``, class names and ids
+    are no evidence."""
     blocks: list[tuple[str, int, int]] = []
     stack, opened, made = [("", 0, 0)], {}, 0      # (tag, evidence so far, parent)
     pieces: list[str] = []
@@ -82,7 +99,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int]]:
         nonlocal size, linked
         text = " ".join("".join(pieces).split())
         if text:
-            own = 250 * linked // size - min(150, len(text) // 2) if size else 0
+            own = 250 * linked // size - min(150, len(text)) if size else 0
             own += 150 if text[0] == "\N{COPYRIGHT SIGN}" else 0
             blocks.append((text, stack[-1][1] + own - 50, stack[-1][2]))
         pieces.clear()
@@ -134,9 +151,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int]]:
                     leave((sibling,))
             made += 1
             _, around, parent = stack[-1]
-            cost = _evidence(tag, attributes, around)
-            stack.append((tag, around if around >= SURE else cost if cost >= SURE else min(around, cost),
-                          parent if tag in INLINE or tag == "p" else made))
+            stack.append((tag, _evidence(tag, attributes, around, names), parent if tag in INLINE or tag == "p" else made))
             opened[tag] = opened.get(tag, 0) + 1
     close_block()
     return blocks
@@ -198,9 +213,8 @@ def minimum_cut(costs: list[int], edges: list[tuple[int, int, int]]) -> list[boo
     return [a not in reached if label[a] is None else label[a] for a in range(n)]
 
 
-def main_text(html: str | None) -> str:
-    """The page's content blocks in page order, joined by single spaces."""
-    blocks = text_blocks(html or "")
+def content_blocks(blocks: list[tuple[str, int, int]]) -> list[str]:
+    """The texts that the minimum cut labels as content."""
     edges, last = [], {}
     for i, (_, _, parent) in enumerate(blocks):
         if i:
@@ -209,7 +223,12 @@ def main_text(html: str | None) -> str:
             edges.append((last[parent], i, SAME_PARENT))
         last[parent] = i
     kept = minimum_cut([cost for _, cost, _ in blocks], edges)
-    return " ".join(text for (text, _, _), keep in zip(blocks, kept) if keep)
+    return [text for (text, _, _), keep in zip(blocks, kept) if keep]
+
+
+def main_text(html: str | None) -> str:
+    """The page's content blocks in page order, joined by single spaces."""
+    return " ".join(content_blocks(text_blocks(html or "")) or content_blocks(text_blocks(html or "", names=False)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -347,3 +347,28 @@ def test_url_rules_and_learnt_templates(spark):
         spark.createDataFrame(site, "page_id bigint, url string"), (), labels).collect()}
     assert all(v == ("block" if i >= 1000 or i % 2 else "allow") for i, v in judged.items())
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+LONG = "This is a fairly long paragraph about how the harbour was rebuilt after the storm, with many details in it."
+AROUND = "<nav><a href=1>Home</a> <a href=2>About</a></nav>{}<footer>All rights reserved</footer>"
+
+
+@pytest.mark.parametrize("opening", ['article class="post category-social tag-promo"', 'div class="post category-notice"', 'div class="promo-layout"',
+                                     "div", 'main id="has-sidebar"'])
+def test_class_names_alone_do_not_empty_a_page(opening):
+    page = AROUND.format(f"<{opening}><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></{opening.split()[0]}>")
+    assert html_text.main_text(page) == f"Title {LONG} {LONG}"
+
+
+def test_text_in_formulas_and_objects_stays():
+    page = "<article><p>So <math><mi>x</mi><mo>+</mo><mn>1</mn></math> and <object data=a>a b</object> end.</p></article>"
+    assert html_text.main_text(page) == "So x+1 and a b end."
+
+
+def test_the_cut_corrects_blocks_by_their_neighbours():
+    # Made-up page: a link on its own line and a badly named paragraph look like boilerplate.
+    page = (f'<div><p>{LONG}</p><p>{LONG}</p><p><a href=x>See the map</a></p><p>{LONG}</p><p class="tags-intro">{LONG} Intro.</p><p>{LONG}</p></div>'
+            f'<div class="comments"><div class="comment"><div class="content">{LONG} Nice!</div></div></div><div class="ad">Buy now. {LONG}</div>')
+    costs = {text: cost for text, cost, _ in html_text.text_blocks(page)}
+    assert costs["See the map"] > 0 and costs[f"{LONG} Intro."] > 0
+    assert html_text.main_text(page) == f"{LONG} {LONG} See the map {LONG} {LONG} Intro. {LONG}"
