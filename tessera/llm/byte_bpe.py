@@ -14,7 +14,7 @@ import functools
 import hashlib
 import heapq
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -159,13 +159,14 @@ def _shared(ranks_text: str, pattern: str) -> ByteBpe:
     return ByteBpe(ranks_text, pattern)
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, pattern: str, keep_ids: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_path: str, pattern: str, keep_ids: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every row of ``docs`` (doc_id, text).
 
     Null texts count as empty: no tokens. Repeated rows are encoded alike, rows without a
     doc_id keep a null one, other columns are ignored. ``decoded_sha256`` is taken from the
     bytes that the ids decode to. With ``keep_ids`` the ids come too, as binary
-    little-endian unsigned 32-bit integers. ``ranks_path`` is read by Spark's driver.
+    little-endian unsigned 32-bit integers, and so do the columns of ``docs`` named in
+    ``keep``. ``ranks_path`` is read by Spark's driver.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_text())
 
@@ -177,6 +178,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str, keep_ids: b
                 "doc_id": rows["doc_id"], "n_tokens": [len(x) // 4 for x in ids],
                 "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
                 "decoded_sha256": [hashlib.sha256(bpe.decode(x)).hexdigest() for x in ids]})
-            yield out.assign(ids=ids) if keep_ids else out
+            yield out.assign(**({"ids": ids} if keep_ids else {}), **{c: rows[c] for c in keep})
     columns = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    return docs.select("doc_id", "text").mapInPandas(run, columns + ", ids binary" * keep_ids)
+    columns += ", ids binary" * keep_ids + "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select("doc_id", "text", *keep).mapInPandas(run, columns)

@@ -7,10 +7,12 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import byte_bpe, html_text, line_dedup, mixing, near_dedup, nearest, quality, queries, sketches, token_files, url_filter
 from tessera.llm.components import connected_components
 
@@ -124,8 +126,7 @@ def test_repeated_lines_keep_their_first_occurrence(spark, empty):
 
 
 def test_edited_lines_join_their_group(spark):
-    """Lines with one word changed: whatever lies within the radius and is similar is linked,
-    and the groups equal those of all pairs."""
+    """Lines that all differ from each other in one or two words keep one a group."""
     rng = np.random.default_rng(3)
     lines = []
     for _ in range(8):
@@ -133,12 +134,63 @@ def test_edited_lines_join_their_group(spark):
         lines.append(" ".join(words))
         for i in range(12):
             lines.append(" ".join(words[:i * 9] + [f"new{i}"] + words[i * 9 + 1:]))
-    docs = _docs(spark, list(enumerate(lines)))
-    prints = {r["doc_id"]: r["print"] for r in line_dedup._line_prints(docs, 5).collect()}
-    links = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if ((prints[a] ^ prints[b]) % (1 << 64)).bit_count() <= 2]
-    kept = {n for n, root in _components(links, range(len(lines))).items() if n == root}
-    got = {r["doc_id"] for r in line_dedup.drop_repeated_lines(docs).where("text <> ''").collect()}
-    assert got == kept and len(kept) < 90
+    got = {r["doc_id"] for r in line_dedup.drop_repeated_lines(_docs(spark, list(enumerate(lines)))).where("text <> ''").collect()}
+    assert got == set(range(0, len(lines), 13))
+
+
+def test_lines_with_one_changed_word_are_found(spark):
+    """Recall over planted pairs of each length; unrelated lines stay."""
+    rng = np.random.default_rng(6)
+    syllables = ["ka", "ro", "min", "tel", "su", "ban", "ori", "ve"]
+    words = ["".join(rng.choice(syllables, int(rng.integers(1, 4)))) for _ in range(3000)]
+    rows, sizes = [], (8, 12, 20, 40, 100)
+    for size in sizes:
+        for _ in range(100):
+            line = list(rng.choice(words, size))
+            short = min(range(size), key=lambda i: len(line[i]))
+            rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(line[:short] + ["zu"] + line[short + 1:]))]
+    # Two made-up books of one line each must not stall the job.
+    book = " ".join(rng.choice(words, 60_000))
+    rows += [(9000, book), (9001, book.replace(" ori ", " oro "))]
+    left = {r["doc_id"] for r in line_dedup.drop_repeated_lines(_docs(spark, rows)).where("text <> ''").collect()}
+    assert {i for i in range(0, 1000, 2)} <= left
+    for n, size in enumerate(sizes):
+        found = sum(i not in left for i in range(200 * n + 1, 200 * n + 200, 2))
+        assert found >= 90, (size, found)
+    assert 9001 not in left
+
+
+def test_columns_with_any_name_pass_through(spark):
+    rows = [(i, f"{SEVEN}\nown words of text number {i}", "s", i, "kept", 1.5) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _id int, _text string, text_key double")
+    for job in (line_dedup.drop_repeated_lines, mixing.mixed_documents):
+        got = job(docs)
+        assert got.columns == docs.columns
+        assert {(r["doc_id"], r["_id"], r["_text"], r["text_key"]) for r in got.collect()} == {(i, i, "kept", 1.5) for i in range(5)}
+
+
+def test_a_mix_keeps_its_order_over_several_files(spark, tmp_path):
+    rows = [(i, " ".join(["word"] * (i % 50 + 1)), "ab"[i % 2]) for i in range(400)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    mixed.write.parquet(str(tmp_path / "mix"))
+    mixed.limit(0).write.mode("append").parquet(str(tmp_path / "mix"))
+    files = sorted((tmp_path / "mix").glob("part-*.parquet"))
+    want = [i for f in files for i in pq.read_table(f, columns=["doc_id"]).column(0).to_pylist()]
+    got = mixing.in_written_order(spark.read.parquet(str(tmp_path / "mix"))).orderBy("position").collect()
+    assert [r["doc_id"] for r in got] == want and len(want) >= 400
+
+
+def test_pipeline_on_odd_and_empty_tables(spark, data_root, tmp_path):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("documents", "labels"))
+    odd = spark.createDataFrame([(None, "a text without an id", "en", None, 20), (None, None, None, None, None), (-5, "", "en", "s", 0), (-5, "", "en", "s", 0)], docs.schema)
+    for name, table in (("odd", docs.union(odd)), ("empty", docs.limit(0))):
+        table.withColumn("_id", F.lit("x")).write.parquet(str(tmp_path / name / "documents.parquet"))
+        labels.write.parquet(str(tmp_path / name / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0
+    got = corpus_pipeline.run(spark, str(tmp_path / "odd")).collect()
+    positions = [r["position"] for r in got]
+    assert len(set(positions)) == len(positions) > 50
+    assert {r["doc_id"] for r in got} <= {r["doc_id"] for r in docs.select("doc_id").collect()} | {None}
 
 
 @pytest.fixture(scope="module")
