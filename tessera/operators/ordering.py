@@ -107,40 +107,45 @@ def with_rank(df: DataFrame, key: str, out: str, descending: bool = False, nulls
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], names: list[str],
-                    by: list[str] | None = None, parts: int | None = None) -> DataFrame:
+                    by: list[str] | None = None, parts: int | None = None, accuracy: int = 10_000) -> DataFrame:
     """Quantiles by linear interpolation at position p (n - 1) of the ascending non-null
     values (the pandas / numpy default), one row per group of ``by``, as doubles.
 
-    Values are first collapsed to distinct (value, count) pairs with map-side combining, so
-    a hot value or a small value domain shrinks before anything is ordered. Only the rows
-    whose position span brackets a wanted position are then gathered, so no task ever holds
-    a whole group.
+    A sketch with a proven rank error of 1 / ``accuracy`` first gives two values that
+    enclose each quantile. Only values between them are ordered, a few in ten thousand rows;
+    all others are merely counted, beside the nearest value on either side. Equal values
+    travel as one row with a count, so a hot value or group shrinks before it is shuffled.
+    ``df`` is read twice.
     """
     by = by or []
-    counted = (df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_q_v"))
-               .agg(F.count(F.lit(1)).alias("_q_c")))
-    order = [F.col(c).asc_nulls_first() for c in by] + [F.col("_q_v").asc()]
+    known = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("_q_v"))
+    edges = [min(1.0, max(0.0, p + side * 2 / accuracy)) for p in probs for side in (-1, 1)]
+    sketch = known.groupBy(*by).agg(F.count(F.lit(1)).alias("_q_n"), F.percentile_approx("_q_v", edges, accuracy).alias("_q_e"))
+    brackets = sketch.select(*by, "_q_n", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_q_i"), F.lit(p).alias("_q_p"), F.get("_q_e", F.lit(2 * i)).alias("_q_from"),
+                 F.get("_q_e", F.lit(2 * i + 1)).alias("_q_to")) for i, p in enumerate(probs)])))
+    # Without groups the brackets have one row a quantile, so they are broadcast.
+    placed = known.join(brackets, by) if by else known.crossJoin(F.broadcast(brackets))
+    placed = placed.withColumn("_q_side", F.when(F.col("_q_v") < F.col("_q_from"), -1).when(F.col("_q_v") > F.col("_q_to"), 1).otherwise(0))
+    key = [*by, "_q_i"]
+    side = F.col("_q_side")
+    counted = placed.groupBy(*key, "_q_p", "_q_n", "_q_side", F.when(side == 0, F.col("_q_v")).alias("_q_in")).agg(
+        F.count(F.lit(1)).alias("_q_c"), F.when(side < 0, F.max("_q_v")).otherwise(F.min("_q_v")).alias("_q_v"))
+    order = [F.col(c).asc_nulls_first() for c in [*key, "_q_side", "_q_v"]]
     spans = with_running_sum(counted, order, F.col("_q_c"), "_q_end", parts)
-    groups = spans.groupBy(*by).agg(F.sum("_q_c").alias("_q_n"),
-                                    F.min(F.col("_q_end") - F.col("_q_c")).alias("_q_g0"))
-    # Without groups the counts table has one row, so it is broadcast.
-    joined = spans.join(groups, by) if by else spans.crossJoin(F.broadcast(groups))
-    first = F.col("_q_end") - F.col("_q_c") - F.col("_q_g0")   # 0-based span of this value
-    last = F.col("_q_end") - 1 - F.col("_q_g0")
-    wanted = F.lit(False)
-    aggs = []
-    for p, name in zip(probs, names):
-        idx = F.lit(p) * (F.col("_q_n") - 1)
-        lo, hi = F.floor(idx), F.ceil(idx)
-        at_lo = (first <= lo) & (lo <= last)
-        at_hi = (first <= hi) & (hi <= last)
-        wanted = wanted | at_lo | at_hi
-        aggs.append(F.max(F.when(at_lo, F.col("_q_v"))).cast("double").alias(f"_lo_{name}"))
-        aggs.append(F.max(F.when(at_hi, F.col("_q_v"))).cast("double").alias(f"_hi_{name}"))
-        aggs.append(F.first(idx - lo).alias(f"_fr_{name}"))
-    picked = joined.where(wanted).groupBy(*by).agg(*aggs)
-    def lerp(n: str) -> Column:
-        # numpy's form: interpolate from the nearer end to keep the rounding error small.
-        lo, hi, t = F.col(f"_lo_{n}"), F.col(f"_hi_{n}"), F.col(f"_fr_{n}")
-        return F.when(t >= 0.5, hi - (hi - lo) * (1 - t)).otherwise(lo + (hi - lo) * t)
-    return picked.select(*by, *[lerp(n).alias(n) for n in names])
+    starts = spans.groupBy(*key).agg(F.min(F.col("_q_end") - F.col("_q_c")).alias("_q_start"))
+    first = F.col("_q_end") - F.col("_q_c") - F.col("_q_start")     # 0-based span of this value
+    last = F.col("_q_end") - 1 - F.col("_q_start")
+    # Outside the bracket, the value is known only for the position next to it.
+    first, last = F.when(side < 0, last).otherwise(first), F.when(side > 0, first).otherwise(last)
+    at = F.col("_q_p") * (F.col("_q_n") - 1)
+
+    def value_at(position: Column) -> Column:
+        found = F.max(F.when((first <= position) & (position <= last), F.col("_q_v"))).cast("double")
+        return F.coalesce(found, F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+    found = spans.join(starts, key).groupBy(*key).agg(
+        value_at(F.floor(at)).alias("_q_lo"), value_at(F.ceil(at)).alias("_q_hi"), F.first(at - F.floor(at)).alias("_q_t"))
+    # numpy's form: interpolate from the nearer end to keep the rounding error small.
+    lo, hi, t = F.col("_q_lo"), F.col("_q_hi"), F.col("_q_t")
+    found = found.withColumn("_q", F.when(t >= 0.5, hi - (hi - lo) * (1 - t)).otherwise(lo + (hi - lo) * t))
+    return found.groupBy(*by).agg(*[F.max(F.when(F.col("_q_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)])

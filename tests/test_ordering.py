@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tessera.operators import ordering
 from tessera.operators.ordering import exact_quantiles, with_ntile, with_rank, with_running_sum
 
 
@@ -64,3 +65,25 @@ def test_grouped_quantiles_match_numpy(values, parts):
     for g, q in got.items():
         vals = np.array([r["v"] for r in values.collect() if r["v"] is not None and r["g"] == g])
         assert q == pytest.approx(np.quantile(vals, 0.3))
+
+
+def test_quantiles_order_only_the_values_near_them(spark, monkeypatch):
+    """Exact on many distinct values, of which few reach the ordering."""
+    rng = np.random.default_rng(3)
+    vals = np.concatenate([rng.lognormal(3, 2, 30_000), np.full(15_000, 7.25)])
+    table = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(6)
+    ordered = []
+
+    def counting(df, *args, **kwargs):
+        ordered.append(df.count())
+        return with_running_sum(df, *args, **kwargs)
+    monkeypatch.setattr(ordering, "with_running_sum", counting)
+    probs = [0.0, 0.001, 0.25, 0.5, 0.9, 0.9999, 1.0]
+    got = exact_quantiles(table, "v", probs, [f"q{i}" for i in range(len(probs))], accuracy=1000).first()
+    assert list(got) == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12)
+    assert ordered[0] < 2_000
+
+
+def test_quantiles_of_nothing_are_null(spark):
+    nothing = spark.createDataFrame([(None,), (None,)], "v double")
+    assert exact_quantiles(nothing, "v", [0.5], ["q"]).first()["q"] is None
