@@ -424,7 +424,7 @@ def revenue_forecast(spark, base_dir):
 
 
 def retail_analysis_run(spark, base_dir):
-    return runs.retail_analysis_run(*_t(spark, base_dir, "purchases", "products"), _run_dir(spark, "retail_run"))
+    return runs.retail_analysis_run(*_t(spark, base_dir, "purchases", "products", "customers"), _run_dir(spark, "retail_run"))
 
 
 def sentiment_analysis_run(spark, base_dir):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.ordering import checkpointed
 from tessera.plans import brand, forecast, ml, placement, retail
-from tessera.sources.tables import write_csv
+from tessera.sources.tables import once_per_key, write_csv
 
 
 def _metrics(df: DataFrame, section: str, cols: list[str] | None = None) -> DataFrame:
@@ -32,9 +32,10 @@ def _report(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def retail_analysis_run(purchases: DataFrame, products: DataFrame, out_dir: str) -> DataFrame:
+def retail_analysis_run(purchases: DataFrame, products: DataFrame, customers: DataFrame, out_dir: str) -> DataFrame:
     """Clean sales, KPIs, the monthly forecast, RFM segments with clusters and cohort
-    retention; writes the segment and forecast files."""
+    retention; writes the segment and forecast files. The segment file names each customer,
+    with city and stored tier, so that it can be used for mailings as it is."""
     clean = retail.clean_sales(purchases, products).persist()
     kpis = retail.retail_kpis(clean)
     series = checkpointed(retail.monthly_revenue_series(clean).where(F.col("category") == "ALL"))
@@ -42,7 +43,9 @@ def retail_analysis_run(purchases: DataFrame, products: DataFrame, out_dir: str)
     rfm = retail.rfm_segments(clean)
     clusters = ml.rfm_kmeans_segments(clean)
     segments = rfm.join(clusters.select("customer_id", "cluster"), "customer_id", "left")
-    write_csv(segments, f"{out_dir}/rfm_segments")
+    known = once_per_key(customers.select("customer_id", "customer_name", "city", "customer_segment"), "customer_id")
+    write_csv(segments.join(known, "customer_id", "left"), f"{out_dir}/rfm_segments")
+    unknown = rfm.join(known, "customer_id", "left_anti").agg(F.count(F.lit(1)).alias("without_customer_record"))
     write_csv(fc.drop("category"), f"{out_dir}/forecast")
     retention = retail.cohort_retention(clean).where(F.col("cohort_index") == 1) \
         .agg(F.min("retention_pct").alias("min_month1_retention"), F.max("retention_pct").alias("max_month1_retention"))
@@ -50,6 +53,7 @@ def retail_analysis_run(purchases: DataFrame, products: DataFrame, out_dir: str)
     parts = [_metrics(kpis, "kpis"),
              _metrics(fc.agg(F.first("mape").alias("in_sample_mape")), "forecast"),
              _rows(summary, "rfm_customers", "segment", "customers"),
+             _metrics(unknown, "rfm_customers"),
              _metrics(clusters.agg(F.first("silhouette").alias("silhouette")), "clusters"),
              _metrics(retention, "cohorts")]
     report = _report(parts)
