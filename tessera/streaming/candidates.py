@@ -14,29 +14,25 @@ from pyspark.sql import functions as F
 
 from tessera.plans import ranking
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.sinks import last_batch_before, latest_per_key, run_available, write_batch
+from tessera.streaming.sinks import arriving, last_batch_before, latest_per_key, run_available, write_batch
 
 REGISTRY = "candidate_id string, first_line_no bigint, repeats bigint"
 BOARD = "candidate_id string, line_no bigint, score double"
 
 
-def _feed_stream(spark: SparkSession, source: str, files: str, files_per_batch: int) -> DataFrame:
-    """Feed files matching ``files`` in the folder ``source``, a few files per micro-batch."""
-    return (spark.readStream.schema(SCHEMAS["candidate_feed"]).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", files).parquet(source))
-
-
 def registry_updates(feed_stream: DataFrame) -> DataFrame:
     """Streaming (candidate_id, first_line_no, repeats) over valid lines."""
-    valid = ranking.classify_lines(feed_stream).where(F.col("outcome") == "valid")
-    return valid.groupBy("candidate_id").agg(F.min("line_no").alias("first_line_no"),
-                                             (F.count(F.lit(1)) - 1).alias("repeats"))
+    # Other lines form a group without an id. They are dropped after the aggregate: a filter
+    # before it would be merged with the parsing and repeat that.
+    valid = F.col("outcome") == "valid"
+    return ranking.classify_lines(feed_stream).groupBy("candidate_id").agg(
+        F.min(F.when(valid, F.col("line_no"))).alias("first_line_no"), (F.count_if(valid) - 1).alias("repeats")).where("repeats >= 0")
 
 
 def run_registry(spark: SparkSession, source: str, checkpoint: str, output: str,
-                 files: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+                 files: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Stream the feed files now under ``source`` into the registry at ``output``."""
-    run_available(registry_updates(_feed_stream(spark, source, files, files_per_batch)), checkpoint,
+    run_available(registry_updates(arriving(spark, SCHEMAS["candidate_feed"], source, files, files_per_batch)), checkpoint,
                   lambda df, batch_id: write_batch(df, output, batch_id))
     return latest_per_key(spark, output, ["candidate_id"], REGISTRY)
 
@@ -50,10 +46,10 @@ def _merge_batch(changed: DataFrame, batch_id: int, output: str, k: int) -> None
 
 
 def run_leaderboard(spark: SparkSession, source: str, checkpoint: str, output: str, k: int = 100,
-                    files: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+                    files: str = "*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Keep the top k current over the feed files now under ``source``; return the ranked,
     explained leaderboard."""
-    run_available(ranking.first_scores(_feed_stream(spark, source, files, files_per_batch)), checkpoint,
+    run_available(ranking.first_scores(arriving(spark, SCHEMAS["candidate_feed"], source, files, files_per_batch)), checkpoint,
                   lambda df, batch_id: _merge_batch(df, batch_id, output, k))
     top = last_batch_before(spark, output, 1 << 62, BOARD)
     feed = spark.read.schema(SCHEMAS["candidate_feed"]).option("pathGlobFilter", files).parquet(source)

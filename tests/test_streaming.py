@@ -4,6 +4,7 @@ batch answer over all rows."""
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tessera import jobs
@@ -131,3 +132,12 @@ def test_crisis_alerts_at_the_stop_and_at_the_end(spark, sf001):
     assert {tuple(r) for r in jobs.stream_crisis_alerts_restart(spark, sf001).collect()} == want
     before_all = jobs.stream_crisis_alerts_restart(spark, sf001, stop_at="2000-01-01 00:00:00", files=2)
     assert {tuple(r) for r in before_all.collect()} == alerts("final", posts)
+
+
+@pytest.mark.parametrize("table, run", [
+    ("candidate_feed", candidates.run_registry)])
+def test_many_small_files_make_one_batch(spark, data_root, tmp_path, table, run):
+    source, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    read_table(spark, f"{data_root}/sf0.001", table).repartition(12).write.parquet(source)
+    assert run(spark, source, str(tmp_path / "ck"), out).count() > 0
+    assert [r["batch_id"] for r in spark.read.parquet(out).select("batch_id").distinct().collect()] == [0]
