@@ -135,7 +135,7 @@ def test_crisis_alerts_at_the_stop_and_at_the_end(spark, sf001):
 
 
 @pytest.mark.parametrize("table, run", [
-    ("candidate_feed", candidates.run_registry), ("candidate_feed", candidates.run_leaderboard)])
+    ("posts", crisis.run_crisis_alerts), ("candidate_feed", candidates.run_registry), ("candidate_feed", candidates.run_leaderboard)])
 def test_many_small_files_make_one_batch(spark, data_root, tmp_path, table, run):
     source, out = str(tmp_path / "landing"), str(tmp_path / "out")
     read_table(spark, f"{data_root}/sf0.001", table).repartition(12).write.parquet(source)
