@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.sinks import latest_per_key, run_available, write_batch
+from tessera.streaming.sinks import arriving, latest_per_key, run_available, write_batch
 
 SUMMARY = "month date, category string, lines bigint, returned_lines bigint, revenue decimal(24,2)"
 
@@ -29,9 +29,9 @@ def monthly_sales(purchases_stream: DataFrame, products: DataFrame) -> DataFrame
 
 
 def refresh_sales(spark: SparkSession, source: str, products: DataFrame, checkpoint: str, output: str,
-                  files_per_load: int = 1) -> DataFrame:
+                  files_per_load: int | None = None) -> DataFrame:
     """Count the purchase files that are new in the folder ``source`` into the summary at
     ``output`` and return the current summary."""
-    stream = spark.readStream.schema(SCHEMAS["purchases"]).option("maxFilesPerTrigger", files_per_load).parquet(source)
+    stream = arriving(spark, SCHEMAS["purchases"], source, files_per_batch=files_per_load)
     run_available(monthly_sales(stream, products), checkpoint, lambda df, batch_id: write_batch(df, output, batch_id))
     return latest_per_key(spark, output, ["month", "category"], SUMMARY)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera import jobs
 from tessera.plans import ranking
 from tessera.sources.tables import read_table
-from tessera.streaming import candidates, crisis, sales
+from tessera.streaming import candidates, crisis, sales, sinks
 from tessera.streaming.sinks import land
 
 
@@ -141,3 +141,10 @@ def test_many_small_files_make_one_batch(spark, data_root, tmp_path, table, run)
     read_table(spark, f"{data_root}/sf0.001", table).repartition(12).write.parquet(source)
     assert run(spark, source, str(tmp_path / "ck"), out).count() > 0
     assert [r["batch_id"] for r in spark.read.parquet(out).select("batch_id").distinct().collect()] == [0]
+
+
+def test_landed_files_have_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 100)
+    assert land(spark.range(1000), str(tmp_path / "landing"), "id", 2) == 10
+    rows = spark.read.parquet(str(tmp_path / "landing")).groupBy(F.input_file_name()).count().collect()
+    assert len(rows) > 5 and max(r["count"] for r in rows) < 300
