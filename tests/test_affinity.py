@@ -58,3 +58,11 @@ def test_recommendations_match_all_pairs(spark, data_root, folder):
             want += [(s["student_id"], rank, *row[1:], -row[0]) for rank, row in enumerate(sorted(found)[:5], 1)]
     got = jobs.company_recommendations(spark, base).collect()
     assert sorted(map(tuple, got)) == sorted(want) and want
+
+
+def test_recommendations_do_not_depend_on_the_groups(spark, data_root, monkeypatch):
+    base = f"{data_root}/sf0.001"
+    want = sorted(map(tuple, jobs.company_recommendations(spark, base).collect()))
+    for name, value in (("GROUP_STUDENTS", 20), ("GROUP_COMPANIES", 4), ("PAIRS", 7), ("TILE", 3)):
+        monkeypatch.setattr(affinity, name, value)
+    assert sorted(map(tuple, jobs.company_recommendations(spark, base).collect())) == want and want
