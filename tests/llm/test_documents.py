@@ -345,6 +345,13 @@ def test_mix_meets_the_targets(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_weights_share_the_whole_mix_at_every_moment(spark):
+    rows = [(i, "ten words " * 5, s) for s, n in (("a", 1300), ("b", 480), ("c", 260)) for i in range(n)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).toPandas()
+    for moment in np.arange(0.1, 1, 0.1):
+        assert got.loc[got["position"] <= moment, "taken"].sum() / got["taken"].sum() == pytest.approx(moment, abs=0.02)
+
+
 def test_mixed_documents_repeat_whole_texts(docs, texts, empty):
     got = mixing.mixed_documents(docs)
     assert got.columns == docs.columns
