@@ -160,6 +160,29 @@ def test_lines_with_one_changed_word_are_found(spark):
     assert 9001 not in left
 
 
+def test_crowded_buckets_lose_no_similar_pair(spark, monkeypatch):
+    """Short lines with two words in common crowd the same buckets, where every pair counts."""
+    monkeypatch.setattr(line_dedup, "TILE", 20)
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(["ka", "ro", "min", "tel", "su", "ban", "ori", "ve"], 3)) for _ in range(3000)]
+    rows = []
+    for _ in range(600):
+        line = ["over", "there", *rng.choice(words, 3)]
+        rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join([*line[:4], line[4][:-1] + "x"]))]
+    docs = _docs(spark, rows)
+    prints = line_dedup._line_prints(docs, 5)
+    members = line_dedup._buckets(prints.select("line", "print", "sizes").distinct()).join(prints.select("doc_id", "line"), "line").join(docs, "doc_id")
+    met = {}
+    for r in members.select("bucket", "doc_id", "text").collect():
+        met.setdefault(r["bucket"], []).append((r["doc_id"], r["text"]))
+    pairs = {(*a, *b) for bucket in met.values() for a, b in itertools.combinations(sorted(bucket), 2)}
+    near = spark.createDataFrame(list(pairs), "a bigint, x string, b bigint, y string").where(
+        "levenshtein(x, y) <= floor(greatest(length(x), length(y)) * 0.2 + 1e-9)")
+    groups = _components([(r["a"], r["b"]) for r in near.collect()], range(len(rows)))
+    left = {r["doc_id"] for r in line_dedup.drop_repeated_lines(docs).where("text <> ''").collect()}
+    assert max(map(len, met.values())) > 40 and left == set(groups.values())
+
+
 def test_columns_with_any_name_pass_through(spark):
     rows = [(i, f"{SEVEN}\nown words of text number {i}", "s", i, "kept", 1.5) for i in range(5)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _id int, _text string, text_key double")
