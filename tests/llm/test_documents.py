@@ -160,6 +160,18 @@ def test_lines_with_one_changed_word_are_found(spark):
     assert 9001 not in left
 
 
+def test_short_lines_that_differ_in_one_word_always_meet(spark):
+    """Pairs of made-up lines, with one short word changed, added or removed."""
+    rng = np.random.default_rng(9)
+    words = ["".join(rng.choice(["ka", "ro", "min", "tel", "su", "ban", "ori", "ve"], 3)) for _ in range(3000)]
+    rows = []
+    for i in range(450):
+        line, at = list(rng.choice(words, 5 + i % 4)), int(rng.integers(5))
+        one, other = [["zu"], ["zu"], []][i % 3], [["pa"], [], ["pa"]][i % 3]
+        rows += [(len(rows) + k, " ".join(line[:at] + word + line[at:])) for k, word in enumerate((one, other))]
+    assert {r["doc_id"] for r in line_dedup.repeated_lines(_docs(spark, rows)).collect()} == set(range(1, 900, 2))
+
+
 def test_crowded_buckets_lose_no_similar_pair(spark, monkeypatch):
     """Short lines with two words in common crowd the same buckets, where every pair counts."""
     monkeypatch.setattr(line_dedup, "TILE", 20)
@@ -175,6 +187,10 @@ def test_crowded_buckets_lose_no_similar_pair(spark, monkeypatch):
     met = {}
     for r in members.select("bucket", "doc_id", "text").collect():
         met.setdefault(r["bucket"], []).append((r["doc_id"], r["text"]))
+    for doc_id, text in rows:      # lines that differ in one word meet whatever their blocks hold
+        words = sorted(text.split())
+        for i in range(len(words)):
+            met.setdefault(tuple(words[:i] + words[i + 1:]), []).append((doc_id, text))
     pairs = {(*a, *b) for bucket in met.values() for a, b in itertools.combinations(sorted(bucket), 2)}
     near = spark.createDataFrame(list(pairs), "a bigint, x string, b bigint, y string").where(
         "levenshtein(x, y) <= floor(greatest(length(x), length(y)) * 0.2 + 1e-9)")
