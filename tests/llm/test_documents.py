@@ -280,6 +280,28 @@ def test_token_files_give_back_every_document(spark, docs, texts, folder, empty,
     assert token_files.read_token_files(spark, str(tmp_path / "e")).count() == 0
 
 
+def test_any_text_gets_the_ids_of_the_whole_model(folder):
+    with open(f"{folder}/word_bpe_49k.json") as file:
+        tokenizer = token_files.WordTokenizer(file.read())
+    rng = np.random.default_rng(3)
+    # Made-up jumbles of letters, marks, white space, special tokens and other scripts.
+    parts = [chr(c) for c in range(0x250)] + list(" \n\t\v'") * 60 + list("strevmlldST'") * 30 + ["<|endoftext|>", "’", "Σς", "e\u0301", "日本", "🎉"] * 9
+    texts = ["".join(rng.choice(parts, n)) for n in rng.integers(0, 40, 3000)]
+    want = [np.array(x.ids, "<u4").tobytes() for x in tokenizer.model.encode_batch(texts, add_special_tokens=False)]
+    assert tokenizer.encode(texts) == want
+
+
+def test_words_are_encoded_once_whatever_stands_around_them(folder, monkeypatch):
+    with open(f"{folder}/word_bpe_49k.json") as file:
+        tokenizer = token_files.WordTokenizer(file.read())
+    text = "(Übung).\nmarmalade, übung marmalade."
+    want = np.array(tokenizer.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    tokenizer.encode(["übung marmalade ( ). , ."])
+    monkeypatch.setattr(tokenizer, "model", None)
+    monkeypatch.setattr(tokenizer, "merge", None)
+    assert tokenizer.encode([text]) == [want]
+
+
 @pytest.mark.parametrize("ids", [[], [5], [70_000, 5, 5], list(range(70_000)), [1] * 9])
 def test_packed_ids_round_trip(ids):
     packed = token_files.pack_ids(np.array(ids, "<u4"))
