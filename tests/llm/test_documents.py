@@ -263,6 +263,31 @@ def test_merges_that_unlock_an_earlier_rank_go_first():
     assert [g.tolist() for g in got] == [[5, 2], [20], []]
 
 
+def test_words_of_one_length_merge_as_the_replay_does():
+    """The earlier rank that a merge unlocks goes first here too; so do random merges."""
+    rng = np.random.default_rng(4)
+    planted = {1 << 32 | 2: 20, 0 << 32 | 20: 10, 10 << 32 | 1: 5}
+    made_up = {int(a) << 32 | int(b): rank for rank, (a, b) in enumerate(rng.integers(0, 60, (900, 2)), 6)}
+    singles = np.arange(256) % 6
+    for merges in (planted, made_up):
+        words = [bytes(w) for w in rng.integers(0, 3, (500, 7), "u1")] + [bytes([0, 1, 2, 1, 2, 0, 0])]
+        symbols = singles[np.frombuffer(b"".join(words), "u1")].reshape(-1, 7)
+        got = {}
+        for rows, ids, sizes in byte_bpe.merge_together(symbols, byte_bpe.PairRanks(merges)):
+            got |= dict(zip(rows.tolist(), np.split(ids, np.cumsum(sizes)[:-1])))
+        want = byte_bpe.replay_merges(words, merges, singles)
+        assert [got[i].tolist() for i in range(len(words))] == [w.tolist() for w in want]
+
+
+def test_byte_bpe_merges_a_word_once_whatever_stands_around_it(folder, monkeypatch):
+    with open(f"{folder}/byte_bpe_50k.tiktoken") as file:
+        bpe = byte_bpe.ByteBpe(file.read(), queries.BYTE_BPE_PATTERN)
+    first, text = "xqomarmal (xqomarmal) , .\n, xqomarmal", "(xqomarmal,\nxqomarmal) xqomarmal."
+    bpe.encode([first, "(x)\nx,x."])
+    monkeypatch.setattr(bpe.words, "encode", None)
+    assert bpe.decode(bpe.encode([text])) == [text.encode()]
+
+
 def test_token_files_give_back_every_document(spark, docs, texts, folder, empty, tmp_path):
     from tokenizers import Tokenizer
     path = f"{folder}/word_bpe_49k.json"
